@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 ROWS_PER_RANGE = 200_000
 
 
-def running_sums(df: DataFrame, part, order: str, cols, ranges: int | None = None) -> DataFrame:
+def running_sums(df: DataFrame, part, order: str, cols, ranges: int | None = None,
+                 tiebreak=()) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows of the same ``part`` with ``order`` <= this row's.
 
-    ``order`` must be distinct within each ``part`` group (aggregate first).
+    ``order`` (then ``tiebreak`` columns) must be distinct within each
+    ``part`` group: aggregate first, or break ties with a key.
     ``ranges`` sets how many value ranges split each group; by default it
     grows with the row count so that one range holds about 200,000 rows.
     """
@@ -37,7 +39,7 @@ def running_sums(df: DataFrame, part, order: str, cols, ranges: int | None = Non
     by_range = Window.partitionBy(*part).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*part, "_r", *[F.coalesce(F.sum(f"_t_{c}").over(by_range), F.lit(0))
                                            .alias(f"_o_{c}") for c in cols])
-    inside = Window.partitionBy(*part, "_r").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*part, "_r").orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
     return (ranged.join(offsets, part + ["_r"])
             .select(*df.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}")
                                    for c in cols]))
