@@ -78,5 +78,10 @@ class StudySpec:
     boost_row_fraction: float = 0.8
     boost_feature_fraction: float = 0.8
     boost_max_bins: int = 128
+    # MLlib boosting takes first-order leaf steps with no leaf penalty; these
+    # leaf limits stand in for the hessian and L2 leaf regularisation of
+    # second-order boosting and keep 300 rounds from overfitting.
+    boost_min_leaf: int = 100
+    boost_min_gain: float = 0.01
     thresholds: tuple[float, ...] = THRESHOLD_GRID
     extra: dict = field(default_factory=dict)
