@@ -62,23 +62,29 @@ def _score_counts(scored: DataFrame, by: str = "model") -> DataFrame:
                                            F.count_if(F.col("label") == 0).alias("neg"))
 
 
-def roc_auc(scored: DataFrame, by: str = "model", ranges: int | None = None) -> DataFrame:
-    """Exact area under the ROC curve per model; ties count one half.
+def auc_from_counts(counts: DataFrame, by, ranges: int | None = None) -> DataFrame:
+    """Exact AUC per ``by`` group from ``(by..., score, pos, neg)`` counts, one row per distinct score.
 
-    ``sum(pos * (negatives below + neg / 2)) / (P * N)`` over distinct scores,
-    null when a class is absent.
+    ``sum(pos * (negatives below + neg / 2)) / (P * N)``, null when a class is
+    absent.
     """
-    counts = running_sums(_score_counts(scored, by), by, "score", ["neg"], ranges)
+    by = [by] if isinstance(by, str) else list(by)
+    cum = running_sums(counts, by, "score", ["neg"], ranges)
     below = F.col("cum_neg") - F.col("neg")
     part = F.col("pos").cast("double") * (below.cast("double") + F.col("neg") / 2.0)
-    return (counts.groupBy(by)
+    return (cum.groupBy(*by)
             .agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.sum(part).alias("_num"))
-            .select(by, "n_pos", "n_neg",
+            .select(*by, "n_pos", "n_neg",
                     F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                            F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg")))
                     .alias("auc")))
 
 
+def roc_auc(scored: DataFrame, by: str = "model", ranges: int | None = None) -> DataFrame:
+    """Exact area under the ROC curve per model; ties count one half."""
+    return auc_from_counts(_score_counts(scored, by), by, ranges)
+
+
 def approx_roc_auc(scored: DataFrame, by: str = "model", bins: int = 100_000) -> DataFrame:
     """ROC AUC with scores rounded into ``bins`` equal ranges per model.
 
