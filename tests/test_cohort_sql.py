@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from sqlcheck import assert_matches_sql, data_dir
 from wardstat.plans import cohort
 
 CASES = [

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, data_dir
+from sqlcheck import assert_matches_sql, data_dir
 from wardstat.operators.profiling import split_quotas
 from wardstat.operators.sampling import stratified_folds, stratified_split
 from wardstat.plans import model_input as mi

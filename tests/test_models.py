@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sqlcheck import data_dir
 from wardstat.operators import metrics, models
 from wardstat.plans import study
 from wardstat.spec import FEATURE_COLUMNS

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, data_dir
+from sqlcheck import assert_matches_sql, data_dir
 from wardstat.plans import cohort
 from wardstat.streaming import monitors, tables
 from wardstat.streaming.scoring import stream_score_encounters
