@@ -134,3 +134,32 @@ def prepare_cohort(loaded: DataFrame, patient: str = "patient_nbr", key: str = "
     if age in out.columns:
         out = out.withColumn("age_numeric", bin_midpoint(F.col(age)))
     return out
+
+
+def cohort_from_feeds(encounters: DataFrame, outcomes: DataFrame, patient: str = "patient_nbr",
+                      key: str = "encounter_id", target: str = "readmitted", positive: str = "<30",
+                      age: str = "age") -> DataFrame:
+    """The same rows as ``prepare_cohort(load_encounters(encounters, outcomes))``, computed cheaper.
+
+    Instead of joining every encounter version with every outcome row and
+    then deduplicating, each feed is reduced first: each patient's first
+    encounter (latest version) and each encounter's latest outcome are
+    partial aggregates, and only those are joined.  Outcomes whose encounter
+    is absent carry a null patient, so they compete in the null-patient
+    group, found with an anti-join on encounter ids.  Rows that tie on the
+    ordering are copies, so the result equals the join-first definition.
+    """
+    template = load_encounters(encounters, outcomes).columns
+    enc, out = normalize_columns(encounters), normalize_columns(outcomes)
+    require_columns(out, [target])
+    first = first_per_patient(enc, patient, key, "extracted_at")
+    latest = keep_best(out, key, [F.col("recorded_at"), F.col(target)])
+    orphans = latest.join(enc.select(key).distinct(), key, "left_anti")
+    rows = (first.join(latest, key, "left")
+            .unionByName(orphans, allowMissingColumns=True))
+    order = [lowest_first(key), newest_first("extracted_at"), newest_first("recorded_at"), newest_first(target)]
+    rows = ensure_columns(rows, {A1C_COLUMN: StringType()}).select(*template)
+    resolved = (rows.where(F.col(patient).isNotNull())
+                .unionByName(keep_best(rows.where(F.col(patient).isNull()), patient, order)))
+    cleaned = null_sentinels(resolved).withColumn(target, binary_label(F.col(target), positive))
+    return cleaned.withColumn("age_numeric", bin_midpoint(F.col(age))) if age in template else cleaned

@@ -40,9 +40,9 @@ def loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study cohort, written once per input version and read back."""
     paths = [table_path(data_dir, ENCOUNTERS), table_path(data_dir, READMISSIONS)]
-    fp = input_fingerprint(spark, paths, {"step": "cohort", "version": 1})
+    fp = input_fingerprint(spark, paths, {"step": "cohort", "version": 2})
     return materialize(spark, "cohort", fp,
-                       lambda: cleaning.prepare_cohort(loaded(spark, data_dir)))
+                       lambda: cleaning.cohort_from_feeds(encounters(spark, data_dir), outcomes(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- jobs

@@ -15,7 +15,8 @@ from wardstat.functions.text import binary_label
 from wardstat.operators import metrics
 from wardstat.operators.cleaning import keep_best
 from wardstat.plans import sqltext
-from wardstat.sources.tables import READMISSIONS, RISK_SCORES, read_table
+from wardstat.sources.store import input_fingerprint, materialize
+from wardstat.sources.tables import READMISSIONS, RISK_SCORES, read_table, table_path
 from wardstat.spec import THRESHOLD_GRID
 
 
@@ -40,7 +41,15 @@ def scored_log(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_log(read_table(spark, data_dir, RISK_SCORES), read_table(spark, data_dir, READMISSIONS))
+    """The labelled latest scores, written once per input version and read back.
+
+    Every metric below makes one or more passes over this table; storing it
+    keeps those passes from redoing the two deduplications and the join.
+    """
+    paths = [table_path(data_dir, RISK_SCORES), table_path(data_dir, READMISSIONS)]
+    fp = input_fingerprint(spark, paths, {"step": "scored_log", "version": 1})
+    return materialize(spark, "scored_log", fp, lambda: scored_log(
+        read_table(spark, data_dir, RISK_SCORES), read_table(spark, data_dir, READMISSIONS)))
 
 
 SCORED_SQL = (

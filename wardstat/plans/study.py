@@ -84,10 +84,13 @@ def fitted_model(spark: SparkSession, data_dir: str, name: str, spec: StudySpec
 def scored_test(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC) -> DataFrame:
     """Held-out scores of all three models, written once per input version."""
     def build():
+        # The three fits are independent; run them as concurrent Spark jobs so
+        # the boosting rounds' small jobs and the forest share the cores.
+        with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
+            fitted = dict(zip(MODEL_NAMES, pool.map(lambda n: fitted_model(spark, data_dir, n, spec), MODEL_NAMES)))
         parts = []
         for name in MODEL_NAMES:
-            model = fitted_model(spark, data_dir, name, spec)
-            parts.append(models.score(model, test_rows(spark, data_dir), _FEATURES[name])
+            parts.append(models.score(fitted[name], test_rows(spark, data_dir), _FEATURES[name])
                          .select(F.lit(name).alias("model"), "encounter_id", "label", "score"))
         out = parts[0]
         for p in parts[1:]:

@@ -1,190 +1,89 @@
 """Streaming monitors: readmission rate by admission month, and each deployed
-model's AUC by scoring month, updated as encounters, scores and late
+model's AUC by scoring month, kept current as encounters, scores and late
 outcomes arrive.
 
-Both keep per-encounter state with ``applyInPandasWithState``.  When new rows
-change an encounter's contribution (a later version, a later outcome, a
-re-score) the state function emits the old contribution with sign -1 and the
-new one with +1; a :class:`~wardstat.streaming.sinks.DeltaLog` sums them.  So
-every micro-batch costs work in proportion to its own rows, and an outcome
-arriving months late simply moves its encounter from one count to another.
+Each monitor is a keyed streaming aggregation that keeps the latest
+encounter version, outcome or score per key in the state store (restored
+from the checkpoint after a restart) and upserts changed keys into an
+:class:`~wardstat.streaming.sinks.UpsertLog`.  A micro-batch costs work in
+proportion to its own rows, all of it in built-in expressions.  The monthly
+figures are an aggregate over the current per-key tables, so an outcome that
+arrives months late moves its encounter from one count to another the next
+time the monitor is read.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-)
+from pyspark.sql.types import StructField, StructType
 
 from wardstat.functions.text import binary_label
 from wardstat.operators.metrics import auc_from_counts
 from wardstat.sources.tables import ENCOUNTERS, READMISSIONS, RISK_SCORES, table_path
-from wardstat.streaming.sinks import DeltaLog, run_available, stream_home, stream_table
-
-
-def _ts(value) -> int | None:
-    """Microseconds of a pandas timestamp, or None."""
-    if value is None or value is pd.NaT or (isinstance(value, float) and pd.isna(value)):
-        return None
-    return pd.Timestamp(value).value // 1000
-
-
-def _outcome_key(ts, label):
-    # Latest recorded time first; a missing time ranks lowest; then the larger label.
-    return (ts is not None, ts or 0, label is not None, label or 0)
-
-
-# ------------------------------------------------------------ readmission rate
-
-_RATE_INPUT_STATE = StructType([
-    StructField("e_ts", LongType()), StructField("month", StringType()),
-    StructField("o_has", BooleanType()), StructField("o_ts", LongType()), StructField("o_label", IntegerType()),
-])
-_RATE_DELTAS = StructType([
-    StructField("month", StringType()), StructField("d_encounters", LongType()),
-    StructField("d_with_outcome", LongType()), StructField("d_readmitted", LongType()),
-])
-
-
-def _rate_contribution(state):
-    e_ts, month, o_has, _, o_label = state
-    if e_ts is None:
-        return None
-    return (month, 1, 1 if o_has else 0, 1 if (o_has and o_label == 1) else 0)
-
-
-def _rate_update(key, batches, state):
-    old = state.get if state.exists else (None, None, False, None, None)
-    e_ts, month, o_has, o_ts, o_label = old
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "e":
-                ts = _ts(row.ts)
-                if e_ts is None or (ts, row.month or "") > (e_ts, month or ""):
-                    e_ts, month = ts, row.month
-            else:
-                ts = _ts(row.ts)
-                label = None if pd.isna(row.label) else int(row.label)
-                if not o_has or _outcome_key(ts, label) > _outcome_key(o_ts, o_label):
-                    o_has, o_ts, o_label = True, ts, label
-    new = (e_ts, month, o_has, o_ts, o_label)
-    before, after = _rate_contribution(old), _rate_contribution(new)
-    state.update(new)
-    rows = []
-    if before != after:
-        if before is not None:
-            rows.append((before[0], -1, -before[2], -before[3]))
-        if after is not None:
-            rows.append((after[0], 1, after[2], after[3]))
-    yield pd.DataFrame(rows, columns=_RATE_DELTAS.fieldNames())
+from wardstat.streaming.sinks import UpsertLog, run_available, stream_home, stream_table
+
+
+def _keyed_latest(spark: SparkSession, stream: DataFrame, keys, home: str) -> DataFrame:
+    """Run ``stream`` (already aggregated per ``keys``) into an upsert table and read it back."""
+    schema = StructType([StructField(f.name, f.dataType) for f in stream.schema.fields])
+    sink = UpsertLog(f"{home}/table", keys, schema)
+    run_available(stream.writeStream.outputMode("update").foreachBatch(sink.write_batch), f"{home}/checkpoint")
+    return sink.read(spark)
+
+
+def _latest_labels(spark: SparkSession, data_dir: str, home: str, max_files_per_batch) -> DataFrame:
+    """Per encounter: its latest outcome as a 0/1 label (a null recording time counts as earliest)."""
+    out = stream_table(spark, data_dir, READMISSIONS, max_files_per_batch=max_files_per_batch)
+    latest = out.groupBy("encounter_id").agg(
+        F.max(F.struct(F.col("recorded_at"), binary_label(F.col("readmitted")).alias("label"))).alias("o"))
+    return _keyed_latest(spark, latest, "encounter_id", f"{home}/outcomes").select(
+        "encounter_id", F.col("o.label").alias("label"))
 
 
 def stream_readmission_monitor(spark: SparkSession, data_dir: str,
                                max_files_per_batch: int | None = None) -> DataFrame:
-    """Encounters, encounters with an outcome, readmissions and the rate per admission month."""
+    """Encounters, encounters with an outcome, readmissions and the rate per admission month.
+
+    Each encounter counts once, in the month of its latest version, with its
+    latest outcome.
+    """
     enc = stream_table(spark, data_dir, ENCOUNTERS, max_files_per_batch=max_files_per_batch)
-    out = stream_table(spark, data_dir, READMISSIONS, max_files_per_batch=max_files_per_batch)
-    rows = (enc.select("encounter_id", F.lit("e").alias("kind"), F.col("extracted_at").alias("ts"),
-                       F.date_format("admitted_at", "yyyy-MM").alias("month"),
-                       F.lit(None).cast("int").alias("label"))
-            .unionByName(out.select("encounter_id", F.lit("o").alias("kind"), F.col("recorded_at").alias("ts"),
-                                    F.lit(None).cast("string").alias("month"),
-                                    binary_label(F.col("readmitted")).alias("label"))))
-    deltas = rows.groupBy("encounter_id").applyInPandasWithState(
-        _rate_update, _RATE_DELTAS, _RATE_INPUT_STATE, "append", GroupStateTimeout.NoTimeout)
     home = stream_home(spark, "stream_readmission_monitor",
                        [table_path(data_dir, ENCOUNTERS), table_path(data_dir, READMISSIONS)])
-    sink = DeltaLog(f"{home}/deltas", ["month"], ["d_encounters", "d_with_outcome", "d_readmitted"],
-                    _RATE_DELTAS)
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(sink.write_batch), f"{home}/checkpoint")
-    totals = sink.read(spark).where(F.col("d_encounters") > 0)
-    return totals.select(
-        "month", F.col("d_encounters").alias("n_encounters"), F.col("d_with_outcome").alias("n_with_outcome"),
-        F.col("d_readmitted").alias("n_readmitted"),
-        F.try_divide(F.col("d_readmitted").cast("double"), F.col("d_with_outcome")).alias("rate"))
-
-
-# ------------------------------------------------------------ model AUC by month
-
-_MODEL_STATE = StructType([
-    StructField("o_has", BooleanType()), StructField("o_ts", LongType()), StructField("o_label", IntegerType()),
-    StructField("models", ArrayType(StringType())), StructField("s_ts", ArrayType(LongType())),
-    StructField("s_id", ArrayType(LongType())), StructField("s_score", ArrayType(DoubleType())),
-    StructField("s_month", ArrayType(StringType())),
-])
-_MODEL_DELTAS = StructType([
-    StructField("model", StringType()), StructField("month", StringType()), StructField("score", DoubleType()),
-    StructField("label", IntegerType()), StructField("d", LongType()),
-])
-
-
-def _model_contributions(o_has, o_label, latest):
-    if not o_has:
-        return {}
-    return {m: (month, score, o_label) for m, (ts, sid, score, month) in latest.items() if score is not None}
-
-
-def _model_update(key, batches, state):
-    if state.exists:
-        o_has, o_ts, o_label, models, s_ts, s_id, s_score, s_month = state.get
-        latest = {m: (t, i, s, mo) for m, t, i, s, mo in zip(models, s_ts, s_id, s_score, s_month)}
-    else:
-        o_has, o_ts, o_label, latest = False, None, None, {}
-    before = _model_contributions(o_has, o_label, latest)
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "o":
-                ts = _ts(row.ts)
-                label = None if pd.isna(row.label) else int(row.label)
-                if not o_has or _outcome_key(ts, label) > _outcome_key(o_ts, o_label):
-                    o_has, o_ts, o_label = True, ts, label
-            else:
-                ts, sid = _ts(row.ts), int(row.score_id)
-                score = None if pd.isna(row.score) else float(row.score)
-                cur = latest.get(row.model)
-                if cur is None or (ts, sid) > (cur[0], cur[1]):
-                    latest[row.model] = (ts, sid, score, row.month)
-    after = _model_contributions(o_has, o_label, latest)
-    models = sorted(latest)
-    state.update((o_has, o_ts, o_label, models, [latest[m][0] for m in models], [latest[m][1] for m in models],
-                  [latest[m][2] for m in models], [latest[m][3] for m in models]))
-    rows = []
-    for m in set(before) | set(after):
-        if before.get(m) != after.get(m):
-            if m in before:
-                rows.append((m, before[m][0], before[m][1], before[m][2], -1))
-            if m in after:
-                rows.append((m, after[m][0], after[m][1], after[m][2], 1))
-    yield pd.DataFrame(rows, columns=_MODEL_DELTAS.fieldNames())
+    versions = enc.groupBy("encounter_id").agg(
+        F.max(F.struct(F.col("extracted_at"), F.date_format("admitted_at", "yyyy-MM").alias("month"))).alias("e"))
+    months = _keyed_latest(spark, versions, "encounter_id", f"{home}/encounters").select(
+        "encounter_id", F.col("e.month").alias("month"))
+    labels = _latest_labels(spark, data_dir, home, max_files_per_batch)
+    joined = months.join(labels.withColumn("_has", F.lit(1)), "encounter_id", "left")
+    return (joined.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("n_encounters"),
+                 F.count("_has").alias("n_with_outcome"),
+                 F.count_if(F.col("label") == 1).alias("n_readmitted"))
+            .withColumn("rate", F.try_divide(F.col("n_readmitted").cast("double"), F.col("n_with_outcome"))))
 
 
 def stream_model_monitor(spark: SparkSession, data_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Scored rows, positives and exact AUC per model and scoring month, with late outcomes counted."""
+    """Scored rows, positives and exact AUC per model and scoring month, with late outcomes counted.
+
+    Per (model, encounter) the latest score event counts (ties to the
+    highest score id); a null score drops the pair; encounters without an
+    outcome are left out.
+    """
     scores = stream_table(spark, data_dir, RISK_SCORES, max_files_per_batch=max_files_per_batch)
-    out = stream_table(spark, data_dir, READMISSIONS, max_files_per_batch=max_files_per_batch)
-    rows = (scores.select("encounter_id", F.lit("s").alias("kind"), F.col("scored_at").alias("ts"), "model",
-                          "score_id", "score", F.date_format("scored_at", "yyyy-MM").alias("month"),
-                          F.lit(None).cast("int").alias("label"))
-            .unionByName(out.select("encounter_id", F.lit("o").alias("kind"), F.col("recorded_at").alias("ts"),
-                                    F.lit(None).cast("string").alias("model"),
-                                    F.lit(None).cast("long").alias("score_id"),
-                                    F.lit(None).cast("double").alias("score"),
-                                    F.lit(None).cast("string").alias("month"),
-                                    binary_label(F.col("readmitted")).alias("label"))))
-    deltas = rows.groupBy("encounter_id").applyInPandasWithState(
-        _model_update, _MODEL_DELTAS, _MODEL_STATE, "append", GroupStateTimeout.NoTimeout)
     home = stream_home(spark, "stream_model_monitor",
                        [table_path(data_dir, RISK_SCORES), table_path(data_dir, READMISSIONS)])
-    sink = DeltaLog(f"{home}/deltas", ["model", "month", "score", "label"], ["d"], _MODEL_DELTAS)
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(sink.write_batch), f"{home}/checkpoint")
-    counts = (sink.read(spark).where(F.col("d") > 0)
+    latest = scores.groupBy("model", "encounter_id").agg(
+        F.max(F.struct("scored_at", "score_id", "score")).alias("s"))
+    kept = (_keyed_latest(spark, latest, ["model", "encounter_id"], f"{home}/scores")
+            .where(F.col("s.score").isNotNull())
+            .select("model", "encounter_id", F.date_format("s.scored_at", "yyyy-MM").alias("month"),
+                    F.col("s.score").alias("score")))
+    labels = _latest_labels(spark, data_dir, home, max_files_per_batch)
+    counts = (kept.join(labels, "encounter_id")
               .groupBy("model", "month", "score")
-              .agg(F.sum(F.when(F.col("label") == 1, F.col("d")).otherwise(0)).alias("pos"),
-                   F.sum(F.when(F.col("label") == 0, F.col("d")).otherwise(0)).alias("neg")))
+              .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")))
     auc = auc_from_counts(counts, ["model", "month"])
     return auc.select("model", "month", (F.col("n_pos") + F.col("n_neg")).alias("n"), "n_pos", "auc")
 
