@@ -16,7 +16,7 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, step: str) -> str:
-    return input_fingerprint(spark, [table_path(data_dir, ENCOUNTER_LINES)], {"step": step, "version": 1})
+    return input_fingerprint(spark, [table_path(data_dir, ENCOUNTER_LINES)], {"step": step, "version": 2})
 
 
 def normalize_header_names(spark: SparkSession, data_dir: str) -> DataFrame:

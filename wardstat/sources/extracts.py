@@ -93,26 +93,38 @@ def _data_lines(lines: DataFrame) -> DataFrame:
             .withColumn("_cells", split_cells(F.col("line"))))
 
 
-def _typed(cell: Column, dtype) -> Column:
-    text = unquote(cell)
-    text = F.when(text.isin(*MISSING_CELLS), F.lit(None)).otherwise(text)
+def clean_cells(cells: Column) -> Column:
+    """Cells with quotes removed and missing-value tokens as null, element by element."""
+    return F.transform(cells, lambda c: F.when(unquote(c).isin(*MISSING_CELLS), F.lit(None))
+                       .otherwise(unquote(c)))
+
+
+def _typed(text: Column, dtype) -> Column:
     if isinstance(dtype, (IntegerType, LongType)):
-        ok = text.rlike(r"^\s*[+-]?[0-9]+\s*$")
-        return F.when(ok, F.regexp_replace(text, r"^\s+|\s+$", "").try_cast(dtype))
+        return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"),
+                      F.regexp_replace(text, r"^\s+|\s+$", "").try_cast(dtype))
     return text
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Typed rows of the well-formed data lines of files that have the target column."""
+    """Typed rows of the well-formed data lines of files that have the target column.
+
+    Three projections keep each generated expression small: clean the cell
+    array once, pick each target column's text by header position, then type
+    it.
+    """
     data = _data_lines(lines)
-    good = data.where(F.array_contains(F.col("names"), TARGET) &
-                      (F.size("_cells") == F.size("names")))
-    cols = []
-    for field in EXTRACT_SCHEMA.fields:
-        pos = F.array_position(F.col("names"), field.name)
-        cell = F.when(pos > 0, F.element_at(F.col("_cells"), pos.cast("int")))
-        cols.append(_typed(cell, field.dataType).cast(field.dataType).alias(field.name))
-    return good.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cols)
+    good = (data.where(F.array_contains(F.col("names"), TARGET) & (F.size("_cells") == F.size("names")))
+            .select("file_name", F.col("line_no").cast("int").alias("line_no"), "names",
+                    clean_cells(F.col("_cells")).alias("_clean")))
+    texts = []
+    for i, field in enumerate(EXTRACT_SCHEMA.fields):
+        pos = F.array_position(F.col("names"), field.name).cast("int")
+        texts.append(F.when(pos > 0, F.element_at(F.col("_clean"), pos)).alias(f"_t{i}"))
+    picked = good.select("file_name", "line_no", *texts)
+    return picked.select("file_name", "line_no", *[
+        _typed(F.col(f"_t{i}"), f.dataType).cast(f.dataType).alias(f.name)
+        for i, f in enumerate(EXTRACT_SCHEMA.fields)])
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
