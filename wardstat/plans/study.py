@@ -85,7 +85,9 @@ def scored_test(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC) -> D
     """Held-out scores of all three models, written once per input version."""
     def build():
         # The three fits are independent; run them as concurrent Spark jobs so
-        # the boosting rounds' small jobs and the forest share the cores.
+        # the boosting rounds' small jobs and the forest share the cores.  The
+        # model input they share is written first, once.
+        model_input(spark, data_dir)
         with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
             fitted = dict(zip(MODEL_NAMES, pool.map(lambda n: fitted_model(spark, data_dir, n, spec), MODEL_NAMES)))
         parts = []

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for this library's tables, under the checkpoint dir.
 
     The folder comes from the session: ``spark.checkpoint.dir`` or the
-    SparkContext's checkpoint dir.  A job that needs it fails with a clear
-    message when neither is set.
+    SparkContext's checkpoint dir.  When neither is set, a local-mode session
+    (one machine, so a local folder is shared by all tasks) gets a fresh
+    scratch folder; on a cluster the job fails with a clear message.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardstat-local-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
