@@ -163,3 +163,18 @@ def cohort_from_feeds(encounters: DataFrame, outcomes: DataFrame, patient: str =
                 .unionByName(keep_best(rows.where(F.col(patient).isNull()), patient, order)))
     cleaned = null_sentinels(resolved).withColumn(target, binary_label(F.col(target), positive))
     return cleaned.withColumn("age_numeric", bin_midpoint(F.col(age))) if age in template else cleaned
+
+
+def drop_present(df: DataFrame, cols) -> DataFrame:
+    """Drop the listed columns that exist; absent ones are ignored."""
+    return df.drop(*[c for c in cols if c in df.columns])
+
+
+def select_present(df: DataFrame, cols) -> DataFrame:
+    """Project the listed columns that exist, in the listed order."""
+    return df.select(*[c for c in cols if c in df.columns])
+
+
+def filter_class(df: DataFrame, label: str, value) -> DataFrame:
+    """Rows of one class."""
+    return df.where(F.col(label) == F.lit(value))
