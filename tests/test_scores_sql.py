@@ -17,6 +17,7 @@ CASES = [
     (scores.threshold_sweep, scores.THRESHOLD_SWEEP_SQL),
     (scores.best_threshold, scores.BEST_THRESHOLD_SQL),
     (scores.compare_models, scores.COMPARE_MODELS_SQL),
+    (scores.calibration_by_decile, scores.CALIBRATION_BY_DECILE_SQL),
 ]
 
 

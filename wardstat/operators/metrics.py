@@ -164,3 +164,20 @@ def compare_models(scored: DataFrame, threshold: float = 0.5, by: str = "model")
     summary = c.select(by, n.alias("n"), ((F.col("tp") + F.col("tn")) / n).alias("accuracy"),
                        f1_expr(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"))
     return summary.join(roc_auc(scored, by), by).select(by, "n", "accuracy", "auc", "f1")
+
+
+def calibration_deciles(scored: DataFrame, by: str = "model", groups: int = 10) -> DataFrame:
+    """Per model, rows cut into ``groups`` equal-count score groups: mean score against observed rate.
+
+    Rows are ranked by score, then key, within each model (range-split
+    running counts, no single-task window); group ``g`` holds ranks with
+    ``floor(groups * (rank - 1) / n) == g``.
+    """
+    ranked = running_sums(scored.withColumn("_one", F.lit(1)), by, "score", ["_one"], tiebreak=["encounter_id"])
+    sizes = scored.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    grp = F.floor(F.lit(groups) * (F.col("cum__one") - 1) / F.col("_n")).cast("int")
+    return (ranked.join(F.broadcast(sizes), by)
+            .groupBy(by, grp.alias("decile"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
+                 F.avg(F.col("label").cast("double")).alias("observed_rate"),
+                 F.min("score").alias("min_score"), F.max("score").alias("max_score")))

@@ -220,3 +220,20 @@ def compare_sql(source: str = "scored") -> str:
 
 
 COMPARE_MODELS_SQL = with_scored(f", {compare_sql()}")
+
+
+def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deployed model, ten equal-count score groups: mean logged score against observed readmission.
+
+    A well-calibrated model's mean score tracks the observed rate in every
+    group; ranks tie-break on encounter id so the groups are exact.
+    """
+    return metrics.calibration_deciles(scored(spark, data_dir))
+
+
+CALIBRATION_BY_DECILE_SQL = with_scored(
+    ", r AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY score, encounter_id) AS rk, "
+    "count(*) OVER (PARTITION BY model) AS n FROM scored) "
+    "SELECT model, CAST(floor(10 * (rk - 1) / n) AS INTEGER) AS decile, count(*) AS n, avg(score) AS mean_score, "
+    "avg(CAST(label AS DOUBLE)) AS observed_rate, min(score) AS min_score, max(score) AS max_score "
+    "FROM r GROUP BY model, decile")
