@@ -97,7 +97,7 @@ def approx_roc_auc(scored: DataFrame, by: str = "model", bins: int = 100_000) ->
     span = F.col("_hi") - F.col("_lo")
     b = F.when(span > 0, F.least(F.lit(bins - 1), F.floor((s - F.col("_lo")) / span * bins).cast("int"))
                ).otherwise(F.lit(0))
-    binned = scored.join(F.broadcast(bounds), by).select(by, "label", b.alias("score"))
+    binned = scored.join(bounds, by).select(by, "label", b.alias("score"))
     return roc_auc(binned, by, ranges=1)
 
 
@@ -176,7 +176,7 @@ def calibration_deciles(scored: DataFrame, by: str = "model", groups: int = 10)
     ranked = running_sums(scored.withColumn("_one", F.lit(1)), by, "score", ["_one"], tiebreak=["encounter_id"])
     sizes = scored.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     grp = F.floor(F.lit(groups) * (F.col("cum__one") - 1) / F.col("_n")).cast("int")
-    return (ranked.join(F.broadcast(sizes), by)
+    return (ranked.join(sizes, by)
             .groupBy(by, grp.alias("decile"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
                  F.avg(F.col("label").cast("double")).alias("observed_rate"),
