@@ -46,9 +46,13 @@ def codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assembled(spark: SparkSession, data_dir: str) -> DataFrame:
-    encoded = feat.encode(imputed(spark, data_dir), codes(spark, data_dir), CATEGORICAL_FEATURES)
-    return feat.assemble(encoded, FEATURE_COLUMNS).select(
-        "encounter_id", F.col("readmitted").alias("label"), "features")
+    """Label and feature array per cohort row (stored: the split, folds, weights and
+    scaling each make a pass over it, and the encoding joins should run once)."""
+    def build():
+        encoded = feat.encode(imputed(spark, data_dir), codes(spark, data_dir), CATEGORICAL_FEATURES)
+        return feat.assemble(encoded, FEATURE_COLUMNS).select(
+            "encounter_id", F.col("readmitted").alias("label"), "features")
+    return materialize(spark, "assembled", _fingerprint(spark, data_dir, "assembled"), build)
 
 
 def build_model_input(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC) -> DataFrame:
