@@ -51,7 +51,7 @@ def fit_forest(train: DataFrame, spec: StudySpec = StudySpec(), features: str =
                                 minInstancesPerNode=spec.forest_min_leaf, impurity="gini",
                                 featureSubsetStrategy=str(spec.forest_features_per_split),
                                 bootstrap=True, maxBins=spec.forest_max_bins, seed=spec.seed,
-                                cacheNodeIds=True)
+                                cacheNodeIds=True, maxMemoryInMB=spec.forest_memory_mb)
     return rf.fit(complete_rows(train, features))
 
 

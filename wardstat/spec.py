@@ -71,6 +71,8 @@ class StudySpec:
     forest_min_leaf: int = 10
     forest_features_per_split: int = 4
     forest_max_bins: int = 128
+    # Memory for the node statistics of one pass; more nodes per pass, fewer passes.
+    forest_memory_mb: int = 1024
     # Gradient-boosted trees.
     boost_rounds: int = 300
     boost_depth: int = 6
