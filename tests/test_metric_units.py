@@ -127,3 +127,16 @@ def test_scaler_uses_population_deviation(spark):
     means, devs = features.fit_scaler(df, "features", 2)
     out = [r["features_scaled"] for r in features.scale(df, means, devs).collect()]
     assert sorted(out) == [[-1.0, 0.0], [1.0, 0.0]]
+
+
+def test_calibration_with_a_hot_score(spark):
+    # Half the rows share one score; groups must still be exact rank cuts by (score, key).
+    pairs = [(i % 2, 0.5) for i in range(50)] + [(i % 3 == 0, i / 100) for i in range(50)]
+    df = scored(spark, [(int(y), s) for y, s in pairs])
+    got = {r["decile"]: r for r in metrics.calibration_deciles(df).collect()}
+    rows = sorted(((s, i, y) for i, (y, s) in enumerate(pairs)))
+    for g in range(10):
+        part = [r for k, r in enumerate(rows) if (10 * k) // len(rows) == g]
+        assert got[g]["n"] == len(part)
+        assert got[g]["observed_rate"] == pytest.approx(sum(int(y) for _, _, y in part) / len(part))
+        assert got[g]["mean_score"] == pytest.approx(sum(s for s, _, _ in part) / len(part))

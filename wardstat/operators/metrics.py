@@ -169,14 +169,21 @@ def compare_models(scored: DataFrame, threshold: float = 0.5, by: str = "model")
 def calibration_deciles(scored: DataFrame, by: str = "model", groups: int = 10) -> DataFrame:
     """Per model, rows cut into ``groups`` equal-count score groups: mean score against observed rate.
 
-    Rows are ranked by score, then key, within each model (range-split
-    running counts, no single-task window); group ``g`` holds ranks with
-    ``floor(groups * (rank - 1) / n) == g``.
+    Rows are ranked by score, then encounter id, within each model; group
+    ``g`` holds ranks with ``floor(groups * (rank - 1) / n) == g``.  The rank
+    is the count of rows with a lower score (running sums over distinct
+    scores) plus the row's place among rows sharing its score (running sums
+    over encounter-id ranges), so even a score shared by a large share of
+    all rows is ranked across many tasks.
     """
-    ranked = running_sums(scored.withColumn("_one", F.lit(1)), by, "score", ["_one"], tiebreak=["encounter_id"])
-    sizes = scored.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-    grp = F.floor(F.lit(groups) * (F.col("cum__one") - 1) / F.col("_n")).cast("int")
-    return (ranked.join(sizes, by)
+    counts = scored.groupBy(by, "score").agg(F.count(F.lit(1)).alias("_c"))
+    below = running_sums(counts, by, "score", ["_c"]).select(
+        by, "score", (F.col("cum__c") - F.col("_c")).alias("_below"))
+    within = running_sums(scored.withColumn("_one", F.lit(1)), [by, "score"], "encounter_id", ["_one"])
+    sizes = counts.groupBy(by).agg(F.sum("_c").alias("_n"))
+    rank = F.col("_below") + F.col("cum__one")
+    grp = F.floor(F.lit(groups) * (rank - 1) / F.col("_n")).cast("int")
+    return (within.join(below, [by, "score"]).join(sizes, by)
             .groupBy(by, grp.alias("decile"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
                  F.avg(F.col("label").cast("double")).alias("observed_rate"),

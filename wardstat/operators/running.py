@@ -27,14 +27,19 @@ def running_sums(df: DataFrame, part, order: str, cols, ranges: int | None = Non
     """
     part = [part] if isinstance(part, str) else list(part)
     cols = list(cols)
-    if ranges is None:
-        ranges = max(64, math.ceil(df.count() / ROWS_PER_RANGE))
     x = F.col(order).cast("double")
-    bounds = df.groupBy(*part).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    rng = F.when(span > 0, F.least(F.lit(ranges - 1), F.floor((x - F.col("_lo")) / span * ranges)
-                                   .cast("int"))).otherwise(F.lit(0))
-    ranged = df.join(bounds, part).withColumn("_r", rng).drop("_lo", "_hi")
+    # One small aggregate gives the row count and the value span; the span is
+    # shared by all groups (any monotone value-to-range map works per group),
+    # so no join of the rows with per-group bounds is needed.
+    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(x), F.max(x)).collect()[0]
+    if ranges is None:
+        ranges = max(64, math.ceil((n or 0) / ROWS_PER_RANGE))
+    span = (hi - lo) if lo is not None and hi is not None else 0.0
+    if span > 0:
+        rng = F.least(F.lit(ranges - 1), F.floor((x - F.lit(lo)) / F.lit(span) * ranges).cast("int"))
+    else:
+        rng = F.lit(0)
+    ranged = df.withColumn("_r", F.coalesce(rng, F.lit(0)))
     totals = ranged.groupBy(*part, "_r").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     by_range = Window.partitionBy(*part).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*part, "_r", *[F.coalesce(F.sum(f"_t_{c}").over(by_range), F.lit(0))
