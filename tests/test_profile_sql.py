@@ -16,6 +16,7 @@ CASES = [
     (profile.insulin_by_readmission, profile.INSULIN_BY_READMISSION_SQL),
     (profile.correlation_matrix, profile.CORRELATION_MATRIX_SQL),
     (profile.column_modes, profile.COLUMN_MODES_SQL),
+    (profile.readmission_by_specialty, profile.READMISSION_BY_SPECIALTY_SQL),
 ]
 
 

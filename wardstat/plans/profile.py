@@ -233,3 +233,23 @@ def profile_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
                                            F.to_json(F.struct("*")).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def readmission_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First encounters, readmissions and readmission rate per admitting specialty.
+
+    Specialties are compared after trimming surrounding white space, so a
+    value and its padded copies form one group; a null specialty is its own
+    group.
+    """
+    c = cohort(spark, data_dir)
+    spec = F.regexp_replace(F.col("medical_specialty"), r"^\s+|\s+$", "")
+    return (c.groupBy(spec.alias("medical_specialty"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("readmitted") == 1).alias("n_readmitted"))
+            .withColumn("rate", F.col("n_readmitted") / F.col("n")))
+
+
+READMISSION_BY_SPECIALTY_SQL = sqltext.with_cohort(
+    f", s AS (SELECT {sqltext.strip('medical_specialty')} AS medical_specialty, readmitted FROM cohort) "
+    "SELECT medical_specialty, count(*) AS n, count(*) FILTER (WHERE readmitted = 1) AS n_readmitted, "
+    "count(*) FILTER (WHERE readmitted = 1) / count(*) AS rate FROM s GROUP BY medical_specialty")
