@@ -59,3 +59,17 @@ def test_stream_scores_in_range(spark):
     assert scores.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     again = stream_score_encounters(spark, folder)
     assert again.exceptAll(scores).count() == 0
+
+
+def test_upsert_log_snapshots(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    from wardstat.streaming.sinks import UpsertLog
+    schema = StructType([StructField("k", LongType()), StructField("v", StringType())])
+    log = UpsertLog(os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"), "k", schema, snapshot_every=2)
+    for b in range(6):
+        rows = [(k, f"b{b}") for k in range(b, b + 3)]
+        log.write_batch(spark.createDataFrame(rows, schema), b)
+        log.write_batch(spark.createDataFrame(rows, schema), b)  # a replayed batch changes nothing
+    got = {r["k"]: r["v"] for r in log.read(spark).collect()}
+    assert got == {0: "b0", 1: "b1", 2: "b2", 3: "b3", 4: "b4", 5: "b5", 6: "b5", 7: "b5"}
+    assert {r["k"]: r["v"] for r in log.read(spark, upto=2).collect()} == {0: "b0", 1: "b1", 2: "b2", 3: "b2", 4: "b2"}

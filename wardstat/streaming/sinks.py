@@ -1,12 +1,10 @@
 """Stream sources and idempotent sinks for micro-batch jobs.
 
-Both sinks write each micro-batch into its own ``batch_id=<n>`` folder with
+The sink writes each micro-batch into its own ``batch_id=<n>`` folder with
 overwrite, so a batch replayed after a restart replaces its own earlier
 output instead of adding to it: with the query's checkpoint this makes the
-sinks exactly-once.
-
-- :class:`UpsertLog` keeps rows keyed by columns; the newest batch's row wins.
-- :class:`DeltaLog` keeps signed contributions; reading sums them per key.
+sink exactly-once.  :class:`UpsertLog` keeps rows keyed by columns; the
+newest batch's row wins.
 """
 
 from __future__ import annotations
@@ -58,40 +56,56 @@ def run_available(query_writer, checkpoint: str) -> None:
 
 
 class UpsertLog:
-    """A keyed table kept as one folder per micro-batch; the newest batch's row wins."""
+    """A keyed table kept as one folder per micro-batch; the newest batch's row wins.
+
+    Every ``snapshot_every`` batches the current state is also written as a
+    snapshot (``<path>_snapshots/upto=<batch>``); readers take the newest
+    complete snapshot and only the batch folders after it, which partition
+    pruning skips to, so reading does not grow with the number of batches.
+    A replayed batch rewrites its own folder and snapshot.
+    """
 
-    def __init__(self, path: str, keys, schema: StructType):
+    def __init__(self, path: str, keys, schema: StructType, snapshot_every: int = 50):
         self.path = path
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.schema = schema
+        self.snapshot_every = snapshot_every
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}_snapshots"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            state = self.read(df.sparkSession, upto=batch_id)
+            state.write.mode("overwrite").parquet(f"{self._snapshots}/upto={batch_id}")
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        fs, hpath = _jvm_fs(spark, self._snapshots)
+        if not fs.exists(hpath):
+            return None
+        done = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS")):
+                n = int(name.split("=", 1)[1])
+                if upto is None or n < upto:
+                    done.append(n)
+        return max(done) if done else None
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Current rows; with ``upto``, the state after batch ``upto``."""
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         full = StructType(self.schema.fields + [StructField("batch_id", LongType())])
         log = spark.read.schema(full).parquet(self.path)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        snap = self._latest_snapshot(spark, upto)
+        if snap is not None:
+            base = spark.read.schema(self.schema).parquet(f"{self._snapshots}/upto={snap}")
+            log = log.where(F.col("batch_id") > snap).unionByName(
+                base.withColumn("batch_id", F.lit(snap).cast("long")))
         return keep_best(log, self.keys, [F.col("batch_id")]).select(*self.schema.fieldNames())
-
-
-class DeltaLog:
-    """Signed contributions per key, one folder per micro-batch; reading sums them."""
-
-    def __init__(self, path: str, keys, values, schema: StructType):
-        self.path = path
-        self.keys = list(keys)
-        self.values = list(values)
-        self.schema = schema
-
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        summed = df.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
-        summed.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
-        full = StructType(self.schema.fields + [StructField("batch_id", LongType())])
-        log = spark.read.schema(full).parquet(self.path)
-        return log.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
