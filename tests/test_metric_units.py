@@ -140,3 +140,11 @@ def test_calibration_with_a_hot_score(spark):
         assert got[g]["n"] == len(part)
         assert got[g]["observed_rate"] == pytest.approx(sum(int(y) for _, _, y in part) / len(part))
         assert got[g]["mean_score"] == pytest.approx(sum(s for s, _, _ in part) / len(part))
+
+
+def test_approx_auc_falls_back_when_bound_is_loose(spark):
+    # Made-up scores packed into a tiny span: with two ranges nearly every pair shares one.
+    pairs = [(i % 2, 0.5 + i * 1e-9) for i in range(200)]
+    df = scored(spark, pairs)
+    exact = metrics.roc_auc(df).collect()[0]["auc"]
+    assert metrics.approx_roc_auc(df, bins=2).collect()[0]["auc"] == pytest.approx(exact)

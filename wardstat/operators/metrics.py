@@ -85,20 +85,35 @@ def roc_auc(scored: DataFrame, by: str = "model", ranges: int | None = None) ->
     return auc_from_counts(_score_counts(scored, by), by, ranges)
 
 
-def approx_roc_auc(scored: DataFrame, by: str = "model", bins: int = 100_000) -> DataFrame:
-    """ROC AUC with scores rounded into ``bins`` equal ranges per model.
-
-    Pairs whose scores share a range count as ties, so the error is at most
-    half the share of such pairs.  The aggregate has at most ``bins`` rows per
-    model whatever the data size, so the running sum is cheap.
+def approx_roc_auc(scored: DataFrame, by: str = "model", bins: int = 100_000,
+                   max_error: float = 0.005) -> DataFrame:
+    """ROC AUC with scores rounded into ``bins`` equal ranges per model, within ``max_error``.
+
+    Pairs whose scores share a range count one half, while their exact
+    credit is 0, 1/2 or 1, so the error is at most half the share of
+    (positive, negative) pairs that share a range.  That bound is computed
+    from the same counts; a model whose bound exceeds ``max_error`` gets the
+    exact AUC instead.  The binned aggregate has at most ``bins`` rows per
+    model whatever the data size.
     """
     s = F.col("score")
     bounds = scored.groupBy(by).agg(F.min(s).alias("_lo"), F.max(s).alias("_hi"))
     span = F.col("_hi") - F.col("_lo")
     b = F.when(span > 0, F.least(F.lit(bins - 1), F.floor((s - F.col("_lo")) / span * bins).cast("int"))
                ).otherwise(F.lit(0))
-    binned = scored.join(bounds, by).select(by, "label", b.alias("score"))
-    return roc_auc(binned, by, ranges=1)
+    binned = _score_counts(scored.join(bounds, by).select(by, "label", b.alias("score")), by)
+    auc = auc_from_counts(binned, by, ranges=1)
+    shared = binned.groupBy(by).agg(F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_shared"))
+    checked = auc.join(shared, by).withColumn(
+        "_bound", F.when(F.col("auc").isNotNull(),
+                         0.5 * F.col("_shared") / (F.col("n_pos").cast("double") * F.col("n_neg"))))
+    checked = checked.cache()
+    loose = [r[by] for r in checked.where(F.col("_bound") > max_error).select(by).collect()]
+    out = checked.where(~F.col(by).isin(*loose)) if loose else checked
+    out = out.select(by, "n_pos", "n_neg", "auc")
+    if loose:
+        out = out.unionByName(roc_auc(scored.where(F.col(by).isin(*loose)), by))
+    return out
 
 
 def roc_curve(scored: DataFrame, by: str = "model", ranges: int | None = None) -> DataFrame:
