@@ -175,7 +175,7 @@ def _fold_auc(spark: SparkSession, train: DataFrame, name: str, fold: int, spec:
 
 
 def cross_validation_scores(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC,
-                            parallelism: int = 3) -> DataFrame:
+                            parallelism: int = 5) -> DataFrame:
     """Fold AUC of every model: refit on the other folds' training rows, scored on the fold.
 
     Weights, the positive ratio and scaling are recomputed from each fit's
