@@ -21,6 +21,21 @@ from wardstat.spec import StudySpec
 VECTOR = "_fv"
 
 
+ROWS_PER_PARTITION = 250_000
+
+
+def stable_layout(df: DataFrame, key: str = "encounter_id") -> DataFrame:
+    """Rows hash-partitioned by ``key`` into a count set by the row count alone, sorted within.
+
+    MLlib samples rows per partition, so a fit depends on the layout of its
+    input; fixing the layout from the data itself makes a fit with the same
+    rows and seed give the same model in any session or cluster.
+    """
+    n = df.count()
+    parts = max(8, -(-n // ROWS_PER_PARTITION))
+    return df.repartition(parts, key).sortWithinPartitions(key)
+
+
 def complete_rows(df: DataFrame, col: str) -> DataFrame:
     """Rows whose feature array has no null element, with the array as an MLlib vector."""
     return (df.where(F.forall(F.col(col), lambda x: x.isNotNull()))

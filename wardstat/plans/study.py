@@ -41,7 +41,7 @@ _FEATURES = {"logistic": "features_scaled", "forest": "features", "boosted": "fe
 def _fingerprint(spark: SparkSession, data_dir: str, step: str, spec: StudySpec) -> str:
     paths = [table_path(data_dir, ENCOUNTERS), table_path(data_dir, READMISSIONS)]
     settings = {k: v for k, v in dataclasses.asdict(spec).items() if k != "extra"}
-    return store.input_fingerprint(spark, paths, {"step": step, "version": 1, **settings})
+    return store.input_fingerprint(spark, paths, {"step": step, "version": 2, **settings})
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def fitted_model(spark: SparkSession, data_dir: str, name: str, spec: StudySpec
     path = store.stored_path(spark, "models", name, _fingerprint(spark, data_dir, f"model:{name}", spec))
     if store.path_exists(spark, f"{path}/metadata/_SUCCESS"):
         return _LOADERS[name].load(path)
-    train = train_rows(spark, data_dir).persist()
+    train = models.stable_layout(train_rows(spark, data_dir)).persist()
     try:
         model = _fit(name, train, spec)
     finally:
@@ -163,7 +163,7 @@ def _fold_auc(spark: SparkSession, train: DataFrame, name: str, fold: int, spec:
     weight = F.lit(None).cast("double")
     for c, n in counts.items():
         weight = F.when(F.col("label") == c, F.lit(total / (2.0 * n))).otherwise(weight)
-    fit_rows = fit_rows.withColumn("weight", weight)
+    fit_rows = models.stable_layout(fit_rows.withColumn("weight", weight))
     if name == "logistic":
         means, devs = feat.fit_scaler(fit_rows, "features", len(FEATURE_COLUMNS))
         fit_rows = feat.scale(fit_rows, means, devs)

@@ -82,8 +82,9 @@ class StudySpec:
     boost_max_bins: int = 128
     # MLlib boosting takes first-order leaf steps with no leaf penalty; these
     # leaf limits stand in for the hessian and L2 leaf regularisation of
-    # second-order boosting and keep 300 rounds from overfitting.
-    boost_min_leaf: int = 100
-    boost_min_gain: float = 0.01
+    # second-order boosting and keep 300 rounds from overfitting.  They were
+    # chosen by five-fold AUC on the training split.
+    boost_min_leaf: int = 50
+    boost_min_gain: float = 0.05
     thresholds: tuple[float, ...] = THRESHOLD_GRID
     extra: dict = field(default_factory=dict)
