@@ -1,6 +1,6 @@
 """Jobs that turn the cohort into the model input table.
 
-Modes and codes are fitted on the whole cohort (as the study does), the
+Modes and codes are fitted on the whole cohort before the split, the
 split and folds are seeded hash ranks, and scaling statistics and class
 weights come from training rows only.  The model input is written once per
 input version; the fitted modes and codes are written beside it so that

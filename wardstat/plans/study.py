@@ -220,7 +220,8 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold sweep of the boosted model's held-out scores, the best F1 marked.
 
-    The scores are those of the test split, as in the study being reproduced.
+    The sweep runs on the held-out test scores; with a separate validation
+    split the chosen threshold's scores on the test split would be unbiased.
     """
     boosted = scored_test(spark, data_dir).where(F.col("model") == "boosted")
     sweep = metrics.threshold_sweep(boosted).cache()
