@@ -163,7 +163,7 @@ def _fold_auc(spark: SparkSession, train: DataFrame, name: str, fold: int, spec:
     weight = F.lit(None).cast("double")
     for c, n in counts.items():
         weight = F.when(F.col("label") == c, F.lit(total / (2.0 * n))).otherwise(weight)
-    fit_rows = models.stable_layout(fit_rows.withColumn("weight", weight))
+    fit_rows = fit_rows.withColumn("weight", weight)
     if name == "logistic":
         means, devs = feat.fit_scaler(fit_rows, "features", len(FEATURE_COLUMNS))
         fit_rows = feat.scale(fit_rows, means, devs)
@@ -183,7 +183,9 @@ def cross_validation_scores(spark: SparkSession, data_dir: str, spec: StudySpec
     driver threads, so small folds keep the cluster busy.
     """
     def build():
-        train = train_rows(spark, data_dir).persist()
+        # Laid out by key once; each fold's rows are a filter of that layout,
+        # so every refit is deterministic without a shuffle of its own.
+        train = models.stable_layout(train_rows(spark, data_dir)).persist()
         tasks = [(name, k) for name in ("boosted", "forest", "logistic") for k in range(spec.folds)]
         try:
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -193,7 +195,7 @@ def cross_validation_scores(spark: SparkSession, data_dir: str, spec: StudySpec
         schema = StructType([StructField("model", StringType()), StructField("fold", IntegerType()),
                              StructField("auc", DoubleType())])
         return spark.createDataFrame(results, schema)
-    return store.materialize(spark, "cv_scores", _fingerprint(spark, data_dir, "cv", spec), build)
+    return store.materialize(spark, "cv_scores", _fingerprint(spark, data_dir, "cv:shared-layout", spec), build)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
