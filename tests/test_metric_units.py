@@ -148,3 +148,12 @@ def test_approx_auc_falls_back_when_bound_is_loose(spark):
     df = scored(spark, pairs)
     exact = metrics.roc_auc(df).collect()[0]["auc"]
     assert metrics.approx_roc_auc(df, bins=2).collect()[0]["auc"] == pytest.approx(exact)
+
+
+def test_all_missing_category_codes_as_constant(spark):
+    df = spark.createDataFrame([("a", None), ("b", None), (None, None)], "x string, A1Cresult string")
+    modes = profiling.column_modes(df, ["x", "A1Cresult"])
+    filled = features.impute_modes(df, modes)
+    codes = features.fit_codes(filled, ["x", "A1Cresult"])
+    coded = features.encode(filled, codes, ["x", "A1Cresult"]).collect()
+    assert sorted(r["x"] for r in coded) == [0, 0, 1] and {r["A1Cresult"] for r in coded} == {0}

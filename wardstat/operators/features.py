@@ -8,11 +8,15 @@ that adaptive execution broadcasts only when its measured size is small.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.operators.profiling import column_modes
 
+log = logging.getLogger(__name__)
+
 
 def fit_modes(df: DataFrame, cols) -> DataFrame:
     """Modes table ``(column_name, mode, n)``: most frequent value, ties to the smallest."""
@@ -46,6 +50,12 @@ def encode(df: DataFrame, codes: DataFrame, cols, suffix: str = "") -> DataFrame
              codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("k")).collect()}
     out = df
     for c in cols:
+        if not sizes.get(c):
+            # Nothing was fitted: the column was missing everywhere.  A constant
+            # code keeps the feature vector's shape and carries no signal.
+            log.warning("column %s has no fitted codes (all values missing); coding it as 0", c)
+            out = out.withColumn(c + suffix, F.lit(0))
+            continue
         mapping = codes.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
         out = out.join(mapping, F.col(c).cast("string") == F.col(f"_v_{c}"), "left")
