@@ -71,3 +71,31 @@ def test_cohort_from_feeds_equals_join_first(spark):
     rows = {r["patient_nbr"]: r for r in reduced.collect()}
     assert rows[10]["encounter_id"] == 1 and rows[10]["readmitted"] == 0 and rows[10]["age_numeric"] == 75
     assert rows[None]["encounter_id"] == 3 and rows[None]["readmitted"] == 1
+
+
+def test_read_first_available_falls_back_and_fails(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    from wardstat.sources.tables import read_first_available
+    folder = tempfile.mkdtemp(prefix="sources-")
+    second = os.path.join(folder, "second")
+    spark.range(3).write.parquet(second)
+    missing = os.path.join(folder, "missing")
+    assert read_first_available(spark, [missing, second]).count() == 3
+    with pytest.raises(FileNotFoundError):
+        read_first_available(spark, [missing, os.path.join(folder, "also-missing")])
+    # A later location is never read once an earlier one exists.
+    first = os.path.join(folder, "first")
+    spark.range(5).write.parquet(first)
+    assert read_first_available(spark, [first, missing]).count() == 5
+
+
+def test_colliding_names_are_an_error(spark):
+    import pytest
+    enc = spark.createDataFrame([(1, "x", "y")], "encounter_id long, `Patient Nbr` string, patient_nbr string")
+    out = spark.createDataFrame([(1, "<30")], "encounter_id long, readmitted string")
+    with pytest.raises(ValueError):
+        cleaning.load_encounters(enc, out)
