@@ -99,3 +99,11 @@ def test_colliding_names_are_an_error(spark):
     out = spark.createDataFrame([(1, "<30")], "encounter_id long, readmitted string")
     with pytest.raises(ValueError):
         cleaning.load_encounters(enc, out)
+
+
+def test_unmatched_summary_counts_rows(spark):
+    enc = spark.createDataFrame([(1,), (1,), (2,), (3,)], "encounter_id long")
+    out = spark.createDataFrame([(1,), (1,), (1,), (4,), (4,)], "encounter_id long")
+    got = {r["side"]: r["n_rows"] for r in cleaning.unmatched_summary(enc, out).collect()}
+    assert got == {"matched": 6, "features_only": 2, "targets_only": 2}
+    assert cleaning.attach_targets(enc, out).count() == sum(got.values())

@@ -30,16 +30,22 @@ def attach_targets(features: DataFrame, targets: DataFrame, key: str = "encounte
 
 
 def unmatched_summary(features: DataFrame, targets: DataFrame, key: str = "encounter_id") -> DataFrame:
-    """Count joined rows by side: matched, features only and targets only.
+    """Rows of the full outer join by kind: matched pairs, feature rows without a target
+    and target rows without features.
 
-    Works on the distinct keys of each side, so it shuffles keys only.
+    Works from per-key row counts of each side (partial aggregates), so only
+    keys and counts are shuffled.
     """
-    f = features.select(key).distinct().withColumn("_f", F.lit(True))
-    t = targets.select(key).distinct().withColumn("_t", F.lit(True))
+    f = features.groupBy(key).agg(F.count(F.lit(1)).alias("_nf"))
+    t = targets.groupBy(key).agg(F.count(F.lit(1)).alias("_nt"))
     both = f.join(t, key, "full_outer")
-    side = (F.when(F.col("_f") & F.col("_t"), "matched")
-            .when(F.col("_f"), "features_only").otherwise("targets_only"))
-    return both.groupBy(side.alias("side")).agg(F.count("*").alias("n_keys"))
+    nf, nt = F.col("_nf"), F.col("_nt")
+    return both.agg(
+        F.coalesce(F.sum(F.when(nf.isNotNull() & nt.isNotNull(), nf * nt)), F.lit(0)).alias("matched"),
+        F.coalesce(F.sum(F.when(nt.isNull(), nf)), F.lit(0)).alias("features_only"),
+        F.coalesce(F.sum(F.when(nf.isNull(), nt)), F.lit(0)).alias("targets_only"),
+    ).select(F.inline(F.array(*[F.struct(F.lit(k).alias("side"), F.col(k).cast("bigint").alias("n_rows"))
+                                for k in ("matched", "features_only", "targets_only")])))
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:

@@ -80,11 +80,12 @@ LATEST_ENCOUNTER_VERSION_SQL = (
 def attach_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters and outcomes side by side on encounter_id, unmatched rows of both kept.
 
-    Logs how many keys matched and how many are only on one side.
+    Logs how many joined rows matched, and how many feature and outcome rows
+    found no partner.
     """
     enc, out = encounters(spark, data_dir), outcomes(spark, data_dir)
-    summary = {r["side"]: r["n_keys"] for r in cleaning.unmatched_summary(enc, out).collect()}
-    log.info("attach_targets keys: %s", summary)
+    summary = {r["side"]: r["n_rows"] for r in cleaning.unmatched_summary(enc, out).collect()}
+    log.info("attach_targets rows: %s", summary)
     return cleaning.attach_targets(enc, out)
 
 
