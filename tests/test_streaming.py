@@ -73,3 +73,27 @@ def test_upsert_log_snapshots(spark):
     got = {r["k"]: r["v"] for r in log.read(spark).collect()}
     assert got == {0: "b0", 1: "b1", 2: "b2", 3: "b3", 4: "b4", 5: "b5", 6: "b5", 7: "b5"}
     assert {r["k"]: r["v"] for r in log.read(spark, upto=2).collect()} == {0: "b0", 1: "b1", 2: "b2", 3: "b2", 4: "b2"}
+
+
+def test_stream_score_correction_replaces_score(spark):
+    from wardstat.plans import model_input, study
+    from wardstat.streaming.scoring import score_rows
+    source = data_dir("sf0.01")
+    modes, codes = model_input.modes(spark, source), model_input.codes(spark, source)
+    model = study.fitted_model(spark, source, "boosted")
+    rows = spark.read.parquet(f"{source}/encounters.parquet").where(F.col("num_medications").isNotNull()).limit(20)
+    first = rows.cache()
+    # The correction: same encounters, a later extract time and more medications (made up for the test).
+    later = first.withColumn("extracted_at", F.col("extracted_at") + F.expr("INTERVAL 1 DAY")) \
+        .withColumn("num_medications", F.col("num_medications") + 25)
+    folder = tempfile.mkdtemp(prefix="scorefeed-")
+    first.write.parquet(os.path.join(folder, "encounters.parquet"), mode="append")
+    stream_score_encounters(spark, folder, 1, modes=modes, codes=codes, model=model)
+    later.write.parquet(os.path.join(folder, "encounters.parquet"), mode="append")
+    got = {r["encounter_id"]: r for r in
+           stream_score_encounters(spark, folder, 1, modes=modes, codes=codes, model=model).collect()}
+    want = {r["encounter_id"]: r for r in score_rows(later, modes, codes, model).collect()}
+    assert set(got) == set(want)
+    for k, r in want.items():
+        assert got[k]["extracted_at"] == r["extracted_at"]
+        assert (got[k]["score"] is None and r["score"] is None) or abs(got[k]["score"] - r["score"]) < 1e-12
