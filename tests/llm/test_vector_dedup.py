@@ -36,7 +36,9 @@ def check(vectors, rows, similarity=0.93):
 def test_embeddings(spark, scale):
     folder = data_dir(scale)
     vectors = [tuple(r) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
-    assert check(vectors, vector_dedup.group_embeddings(spark, folder).collect())
+    check(vectors, vector_dedup.group_embeddings(spark, folder).collect())
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    assert check(vectors, vector_dedup.near_vector_groups(table, similarity=0.45).collect(), 0.45)
 
 
 def test_large_near_group_and_odd_vectors(spark, monkeypatch):
@@ -46,7 +48,7 @@ def test_large_near_group_and_odd_vectors(spark, monkeypatch):
     near = [(k, (center + 0.3 * rng.standard_normal(16)).astype(np.float32).tolist(), k % 2) for k in range(900)]
     odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [math.nan] * 16, [math.inf] + [1.0] * 15, [1e-30] * 16,
            [1e-30] * 16, [3e38] * 16, [1.0] * 16, [1.0] * 8]
-    vectors = near + near[:0] + [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(2000, near[0][1], None), (2001, near[0][1], 0)]
+    vectors = near + [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(2000, near[0][1], None), (2001, near[0][1], 0)]
     df = spark.createDataFrame(vectors, "vec_id long, embedding array<float>, label int")
     check(vectors, vector_dedup.near_vector_groups(df).collect())
     assert vector_dedup.near_vector_groups(df.limit(0)).count() == 0

@@ -50,7 +50,7 @@ def span_hash(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.nd
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def chunks(texts: pa.Array, rows: int = CHUNK_ROWS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut texts into chunks: first row, row behind the last, their bytes, and where each text begins.
 
     A null text is an empty one.  A text longer than a chunk is a chunk of its own.
@@ -62,7 +62,7 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
     row = 0
     while row < len(texts):
         end = int(np.searchsorted(ends, ends[row] + CHUNK_BYTES, side="right")) - 1
-        end = min(max(end, row + 1), row + CHUNK_ROWS, len(texts))
+        end = min(max(end, row + 1), row + rows, len(texts))
         yield row, end, data[ends[row]:ends[end]], ends[row:end + 1] - ends[row]
         row = end
 
