@@ -96,8 +96,8 @@ def chosen_cuts(docs: DataFrame, buckets: int) -> list[tuple[int, int, int]]:
     n = docs.count()
     part = F.pmod(F.xxhash64(F.lit("cut"), "doc"), F.lit(1 << 30)) / float(1 << 30)
     few = docs.where(part < min(1.0, SAMPLED_DOCS / max(n, 1)))
-    sample = sorted(map(tuple, suffix_rows(few, []).select("lead", "context", "doc")
-                        .where(F.pmod("context", F.lit(8)) == 0).limit(100 * buckets).collect()))
+    sample = sorted(map(tuple, suffix_rows(few, []).where(F.pmod(F.xxhash64("doc", "first"), F.lit(8)) == 0)
+                        .select("lead", "context", "doc").limit(100 * buckets).collect()))
     return sorted({sample[len(sample) * i // buckets] for i in range(1, buckets)}) if sample else []
 
 
