@@ -88,9 +88,9 @@ def assess(df: DataFrame, text: str = "text", max_lost_share: float = MAX_LOST_S
     ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one),
     ``n_repeat_words``, ``base_failed``, ``clean_text`` (the lines that pass)
     and ``kept``.  They replace columns of the same names.  A null text
-    counts as an empty one; it has no words and is not kept.  Write the result
-    before filtering on it: pushed into the rules, a filter is planned for
-    minutes.
+    counts as an empty one; it has no words and is not kept.  To filter on the
+    verdict, write the result first or tie the filter to a row id: pushed into
+    the rules, a filter is planned for minutes.
     """
     text_of = F.coalesce(F.col(text), F.lit(""))
     read = (df.withColumn("_words", words_of(F.col(text)))
