@@ -21,13 +21,10 @@ def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
 
 
 def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove bad lines, and documents that are no prose or lose too much.
-
-    The verdicts are written before they take effect: a filter on them would
-    make the optimizer repeat all the rules inside it.
-    """
-    judged = saved(_with_text(quality.assess(docs), F.col("clean_text"), [*docs.columns, "kept"]))
-    return judged.where("kept").select(*docs.columns)
+    """Remove bad lines, and documents that are no prose or lose too much."""
+    # Rows get an id so that the filter stays above the rules: pushed into them, it would repeat them all.
+    judged = quality.assess(docs).withColumn("_row", F.monotonically_increasing_id())
+    return _with_text(judged.where("kept AND _row >= 0"), F.col("clean_text"), docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
