@@ -1,6 +1,7 @@
 """Extract parsing jobs against reference SQL, plus edge cases on built lines."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcheck import assert_matches_sql, data_dir
 from wardstat.plans import extracts as jobs
@@ -54,3 +55,14 @@ def test_parse_edge_cases(spark):
     names = {r["position"]: r for r in extracts.header_names(lines).where("file_name = 'a.csv'").collect()}
     assert names[1]["raw_name"] == " Encounter ID " and names[1]["name"] == "encounter_id"
     assert names[3]["name"] == "A1Cresult"
+
+
+def test_cells_of_odd_lines(spark):
+    # Made-up lines: empty cells in every place, escaped quotes, and a very long quoted cell.
+    long = '"' + "a, " * 13_000 + '"'
+    lines = {",a,b": ["", "a", "b"], "a,,b": ["a", "", "b"], "a,b,": ["a", "b", ""], ",": ["", ""], "": [""],
+             '"x ""y"", z",1': ['"x ""y"", z"', "1"], f"1,{long},2": ["1", long, "2"]}
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    from wardstat.sources.extracts import split_cells
+    got = {r.line: r.cells for r in df.select("line", split_cells(F.col("line")).alias("cells")).collect()}
+    assert got == lines

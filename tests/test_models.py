@@ -33,6 +33,14 @@ def test_scores_and_auc(spark):
         assert 0 <= row["accuracy"] <= 1 and 0 <= row["f1"] <= 1
 
 
+def test_boosting_grows_trees(spark):
+    folder = data_dir("sf0.01")
+    trees = study.fitted_model(spark, folder, "boosted").trees
+    assert len(trees) == 300 and sum(t.numNodes > 1 for t in trees) >= 270
+    held = study.fit_boosted(spark, folder)
+    assert held.select("score").distinct().count() > held.count() / 4
+
+
 def test_importances_sum_to_one(spark):
     folder = data_dir("sf0.01")
     for job in (study.forest_importances, study.boosted_importances):

@@ -18,6 +18,7 @@ CASES = [
     (scores.best_threshold, scores.BEST_THRESHOLD_SQL),
     (scores.compare_models, scores.COMPARE_MODELS_SQL),
     (scores.calibration_by_decile, scores.CALIBRATION_BY_DECILE_SQL),
+    (scores.score_drift_by_month, scores.SCORE_DRIFT_BY_MONTH_SQL),
 ]
 
 

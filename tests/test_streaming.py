@@ -97,3 +97,19 @@ def test_stream_score_correction_replaces_score(spark):
     for k, r in want.items():
         assert got[k]["extracted_at"] == r["extracted_at"]
         assert (got[k]["score"] is None and r["score"] is None) or abs(got[k]["score"] - r["score"]) < 1e-12
+
+
+def test_stream_scores_keep_their_model(spark, monkeypatch):
+    from wardstat.plans import study
+    source, folder = data_dir("sf0.01"), tempfile.mkdtemp(prefix="pinned-")
+    spark.read.parquet(f"{source}/readmissions.parquet").write.parquet(os.path.join(folder, "readmissions.parquet"))
+    rows = spark.read.parquet(f"{source}/encounters.parquet")
+    rows.where("encounter_id % 5 > 0").write.parquet(os.path.join(folder, "encounters.parquet"))
+    fitted = study.fitted_model(spark, source, "boosted")
+    fits = []
+    monkeypatch.setattr(study, "fitted_model", lambda *a: fits.append(a) or fitted)
+    before = {r.encounter_id: r.score for r in stream_score_encounters(spark, folder).collect()}
+    rows.where("encounter_id % 5 = 0").write.parquet(os.path.join(folder, "encounters.parquet"), mode="append")
+    after = {r.encounter_id: r.score for r in stream_score_encounters(spark, folder).collect()}
+    assert len(fits) == 1
+    assert len(after) > len(before) and all(after[k] == v for k, v in before.items())

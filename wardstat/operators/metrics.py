@@ -101,7 +101,7 @@ def approx_roc_auc(scored: DataFrame, by: str = "model", bins: int = 100_000,
     span = F.col("_hi") - F.col("_lo")
     b = F.when(span > 0, F.least(F.lit(bins - 1), F.floor((s - F.col("_lo")) / span * bins).cast("int"))
                ).otherwise(F.lit(0))
-    binned = _score_counts(scored.join(bounds, by).select(by, "label", b.alias("score")), by)
+    binned = _score_counts(scored.join(F.broadcast(bounds), by).select(by, "label", b.alias("score")), by)
     auc = auc_from_counts(binned, by, ranges=1)
     shared = binned.groupBy(by).agg(F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_shared"))
     checked = auc.join(shared, by).withColumn(
@@ -127,7 +127,7 @@ def roc_curve(scored: DataFrame, by: str = "model", ranges: int | None = None) -
     cum = running_sums(counts, by, "score", ["pos", "neg", "one"], ranges)
     totals = counts.groupBy(by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                                     F.count(F.lit(1)).alias("D")).where("P > 0 AND N > 0")
-    pts = (cum.join(totals, by)
+    pts = (cum.join(F.broadcast(totals), by)
            .select(by, "score", "pos", "neg", "P", "N", "D",
                    (F.col("D") - F.col("cum_one") + 1).alias("k"),
                    (F.col("P") - F.col("cum_pos") + F.col("pos")).alias("tp"),
@@ -139,7 +139,7 @@ def roc_curve(scored: DataFrame, by: str = "model", ranges: int | None = None) -
     kept = flagged.where(keep).withColumn("one", F.lit(1))
     numbered = running_sums(kept.select(by, "score", "tp", "fp", "P", "N", "one"), by, "score", ["one"], ranges)
     n_kept = kept.groupBy(by).agg(F.count(F.lit(1)).alias("_K"))
-    points = (numbered.join(n_kept, by)
+    points = (numbered.join(F.broadcast(n_kept), by)
               .select(by, (F.col("_K") - F.col("cum_one") + 1).cast("int").alias("point"),
                       F.col("score").alias("threshold"),
                       (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr")))
@@ -203,3 +203,31 @@ def calibration_deciles(scored: DataFrame, by: str = "model", groups: int = 10)
             .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
                  F.avg(F.col("label").cast("double")).alias("observed_rate"),
                  F.min("score").alias("min_score"), F.max("score").alias("max_score")))
+
+
+def score_drift(events: DataFrame, by: str = "model", month: str = "month", limit: float = 0.25) -> DataFrame:
+    """Population stability index of each month's scores against the model's first month.
+
+    The first month's scores are cut into ten bins of equal count; ``psi``
+    sums ``(p - q) ln(p / q)`` over the bins, with p a bin's share of the month
+    and q its share of the first month, neither taken below 0.0001.
+    ``drifted`` marks values above ``limit``.
+    """
+    first = F.broadcast(events.groupBy(by).agg(F.min(month).alias("_first")))  # one row per model
+    counts = (events.join(first, by).where(F.col(month) == F.col("_first"))
+              .groupBy(by, "score").agg(F.count(F.lit(1)).alias("n")))
+    total = F.broadcast(counts.groupBy(by).agg(F.sum("n").alias("_n")))
+    reached = [F.min(F.when(F.col("cum_n") * 10 >= F.col("_n") * k, F.col("score"))) for k in range(1, 10)]
+    cuts = F.broadcast(running_sums(counts, by, "score", ["n"]).join(total, by).groupBy(by)
+                       .agg(F.array(*reached).alias("_cuts")))
+    binned = (events.join(cuts, by)
+              .select(by, month, F.size(F.filter("_cuts", lambda c: c < F.col("score"))).alias("_bin")))
+    shares = (binned.groupBy(by, month)
+              .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("_bin") == b).alias(f"_{b}") for b in range(10)])
+              .select(by, month, "n", F.array(*[F.greatest(F.col(f"_{b}") / F.col("n"), F.lit(0.0001))
+                                                for b in range(10)]).alias("_p")))
+    start = F.broadcast(shares.join(first, by).where(F.col(month) == F.col("_first")).select(by, F.col("_p").alias("_q")))
+    terms = F.zip_with("_p", "_q", lambda p, q: (p - q) * F.log(p / q))
+    return (shares.join(start, by)
+            .select(by, month, "n", F.aggregate(terms, F.lit(0.0), lambda total, x: total + x).alias("psi"))
+            .withColumn("drifted", F.col("psi") > limit))

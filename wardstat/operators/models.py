@@ -81,15 +81,15 @@ def fit_boosted(train: DataFrame, ratio: float | None, spec: StudySpec = StudySp
     """Gradient-boosted trees on log loss, positives weighted by ``ratio``.
 
     Each round samples rows (``boost_row_fraction``) and, per split, features
-    (``boost_feature_fraction``).  Leaves need ``boost_min_leaf`` rows and
-    splits ``boost_min_gain`` gain.  Lineage is checkpointed every ten rounds.
+    (``boost_feature_fraction``).  Leaves need ``boost_min_leaf`` rows.
+    Lineage is checkpointed every ten rounds.
     """
     gbt = GBTClassifier(featuresCol=VECTOR, labelCol="label", weightCol="_bw",
                         maxIter=spec.boost_rounds, maxDepth=spec.boost_depth, stepSize=spec.boost_rate,
                         subsamplingRate=spec.boost_row_fraction,
                         featureSubsetStrategy=str(spec.boost_feature_fraction),
                         lossType="logistic", maxBins=spec.boost_max_bins, seed=spec.seed,
-                        minInstancesPerNode=spec.boost_min_leaf, minInfoGain=spec.boost_min_gain,
+                        minInstancesPerNode=spec.boost_min_leaf,
                         cacheNodeIds=True, checkpointInterval=10)
     return gbt.fit(complete_rows(positive_weighted(train, ratio), features))
 

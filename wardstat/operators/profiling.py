@@ -85,7 +85,7 @@ def histogram_by_class(df: DataFrame, col: str, label: str = "readmitted", bins:
     k0 = F.least(F.lit(bins - 1), F.greatest(F.lit(0), F.floor((F.col("_x") - lo) / w).cast("int")))
     k1 = F.when(F.col("_x") < lo + k0 * w, k0 - 1).otherwise(k0)
     k = F.when((k1 < bins - 1) & (F.col("_x") >= lo + (k1 + 1) * w), k1 + 1).otherwise(k1)
-    counts = (vals.join(stats, label)
+    counts = (vals.join(F.broadcast(stats), label)  # one row per class
               .groupBy(label, k.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
     grid = stats.select(label, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (grid.join(counts, [label, "bin"], "left")
@@ -105,7 +105,7 @@ def box_stats(df: DataFrame, col: str, by: str = "readmitted") -> DataFrame:
     # fence (and likewise above), so one pass gives whiskers and outliers.
     iqr = F.col("q3") - F.col("q1")
     low_fence, high_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    return (vals.join(q, by)
+    return (vals.join(F.broadcast(q), by)  # one row per class
             .groupBy(by, "q1", "median", "q3")
             .agg(F.min(F.when(F.col("_x") >= low_fence, F.col("_x"))).alias("_lo"),
                  F.max(F.when(F.col("_x") <= high_fence, F.col("_x"))).alias("_hi"),

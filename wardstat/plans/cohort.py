@@ -85,7 +85,7 @@ def attach_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     enc, out = encounters(spark, data_dir), outcomes(spark, data_dir)
     summary = {r["side"]: r["n_rows"] for r in cleaning.unmatched_summary(enc, out).collect()}
-    log.info("attach_targets rows: %s", summary)
+    log.warning("attach_targets rows: %s", summary)
     return cleaning.attach_targets(enc, out)
 
 

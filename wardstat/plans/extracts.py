@@ -16,7 +16,7 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, step: str) -> str:
-    return input_fingerprint(spark, [table_path(data_dir, ENCOUNTER_LINES)], {"step": step, "version": 2})
+    return input_fingerprint(spark, [table_path(data_dir, ENCOUNTER_LINES)], {"step": step, "version": 3})
 
 
 def normalize_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- reference SQL
 
-_PATTERN = extracts.CELL_PATTERN.replace("'", "''")
+_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _unquote(c: str) -> str:
@@ -56,7 +56,7 @@ def _normalize(c: str) -> str:
     return f"CASE WHEN {n} IN ('a1c_result', 'a1cresult', 'hba1c_result') THEN 'A1Cresult' ELSE {n} END"
 
 
-_CELLS = f"regexp_extract_all(line, '{_PATTERN}', 1)"
+_CELLS = f"regexp_extract_all(',' || line, '{_PATTERN}', 1)"
 
 HEADERS_SQL = (f"hdr AS (SELECT file_name, list_transform({_CELLS}, lambda c: {_normalize(_unquote('c'))}) "
                "AS names FROM encounter_lines WHERE line_no = 1)")

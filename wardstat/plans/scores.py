@@ -237,3 +237,36 @@ CALIBRATION_BY_DECILE_SQL = with_scored(
     "SELECT model, CAST(floor(10 * (rk - 1) / n) AS INTEGER) AS decile, count(*) AS n, avg(score) AS mean_score, "
     "avg(CAST(label AS DOUBLE)) AS observed_rate, min(score) AS min_score, max(score) AS max_score "
     "FROM r GROUP BY model, decile")
+
+
+def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's logged scores of a model have moved from its first month's.
+
+    Every score event counts once, re-scores included; null and NaN scores
+    are left out.
+    """
+    events = (read_table(spark, data_dir, RISK_SCORES).where("score IS NOT NULL AND NOT isnan(score)")
+              .dropDuplicates(["score_id"])
+              .select("model", F.date_format("scored_at", "yyyy-MM").alias("month"), "score"))
+    return metrics.score_drift(events)
+
+
+SCORE_DRIFT_BY_MONTH_SQL = """
+WITH s AS (SELECT DISTINCT score_id, model, strftime(scored_at, '%Y-%m') AS month, score FROM risk_scores
+           WHERE score IS NOT NULL AND NOT isnan(score)),
+f AS (SELECT model, min(month) AS month FROM s GROUP BY model),
+b AS (SELECT s.model, s.score, row_number() OVER (PARTITION BY s.model ORDER BY s.score) AS rk,
+      count(*) OVER (PARTITION BY s.model) AS n FROM s JOIN f ON s.model = f.model AND s.month = f.month),
+cuts AS (SELECT model, k, min(score) AS cut FROM b CROSS JOIN range(1, 10) AS r(k)
+         WHERE rk = (k * n + 9) // 10 GROUP BY model, k),
+binned AS (SELECT s.model, s.month, s.score_id, count_if(c.cut < s.score) AS bin
+           FROM s JOIN cuts c ON c.model = s.model GROUP BY s.model, s.month, s.score_id),
+c AS (SELECT model, month, bin, count(*) AS n FROM binned GROUP BY model, month, bin),
+t AS (SELECT model, month, sum(n) AS n FROM c GROUP BY model, month),
+g AS (SELECT t.model, t.month, t.n, r.k AS bin, greatest(coalesce(c.n, 0) / CAST(t.n AS DOUBLE), 0.0001) AS p
+      FROM t CROSS JOIN range(0, 10) AS r(k)
+      LEFT JOIN c ON c.model = t.model AND c.month = t.month AND c.bin = r.k),
+q AS (SELECT g.model, g.bin, g.p AS q FROM g JOIN f ON g.model = f.model AND g.month = f.month)
+SELECT g.model, g.month, CAST(max(g.n) AS BIGINT) AS n, sum((p - q) * ln(p / q)) AS psi,
+       sum((p - q) * ln(p / q)) > 0.25 AS drifted
+FROM g JOIN q ON g.model = q.model AND g.bin = q.bin GROUP BY g.model, g.month"""

@@ -76,7 +76,7 @@ def fitted_model(spark: SparkSession, data_dir: str, name: str, spec: StudySpec
         train.unpersist()
     staging = f"{path}.{uuid.uuid4().hex[:12]}.staging"
     model.write().save(staging)
-    if not store._rename(spark, staging, path):
+    if not store.rename(spark, staging, path):
         store._delete(spark, staging)
     return model
 
@@ -170,7 +170,7 @@ def _fold_auc(spark: SparkSession, train: DataFrame, name: str, fold: int, spec:
         held = feat.scale(held, means, devs)
     model = _fit(name, fit_rows, spec)
     scores = models.score(model, held, _FEATURES[name]).withColumn("model", F.lit(name))
-    row = metrics.roc_auc(scores, "model", ranges=1).collect()
+    row = metrics.roc_auc(scores, "model").collect()
     return name, fold, (row[0]["auc"] if row else None)
 
 

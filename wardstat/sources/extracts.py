@@ -19,9 +19,10 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from wardstat.functions.text import normalize_name_col
 
-# One CSV cell after the start of the line or a comma: a quoted cell, or
-# anything up to the next comma.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV cell behind a comma: a quoted cell, or anything up to the next comma.
+# The possessive groups never step back, so a cell of any length is matched
+# without recursion.
+CELL_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 # Cell texts that mean a missing value.
 MISSING_CELLS = ("NA", "NULL", "None", "")
@@ -49,7 +50,7 @@ OPTIONAL = "A1Cresult"
 
 def split_cells(line: Column) -> Column:
     """The line's raw CSV cells, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(CELL_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), 1)
 
 
 def unquote(cell: Column) -> Column:

@@ -55,22 +55,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], settings: dict | None = None) -> str:
-    """A short digest of input locations, their sizes and times, and settings."""
+    """A short digest of every input file's path, size and time, and of the settings."""
     parts = []
     for path in sorted(paths):
         fs, hpath = _jvm_fs(spark, path)
         if fs.exists(hpath):
-            summary = fs.getContentSummary(hpath)
-            status = fs.getFileStatus(hpath)
-            parts.append([path, int(summary.getLength()), int(summary.getFileCount()),
-                          int(status.getModificationTime())])
+            files, found = fs.listFiles(hpath, True), []
+            while files.hasNext():
+                status = files.next()
+                found.append([status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())])
+            parts.append([path, sorted(found)])
         else:
             parts.append([path, None])
     blob = json.dumps([parts, settings or {}], sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:16]
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, hsrc = _jvm_fs(spark, src)
     _, hdst = _jvm_fs(spark, dst)
     return bool(fs.rename(hsrc, hdst))
@@ -111,12 +112,12 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=N
             _delete(spark, staging)
         raise
     had_old = path_exists(spark, path)
-    if had_old and not _rename(spark, path, retired):
+    if had_old and not rename(spark, path, retired):
         _delete(spark, staging)
         raise RuntimeError(f"could not move aside {path}")
-    if not _rename(spark, staging, path):
+    if not rename(spark, staging, path):
         if had_old:
-            _rename(spark, retired, path)
+            rename(spark, retired, path)
         _delete(spark, staging)
         raise RuntimeError(f"could not publish {path}")
     if had_old:
@@ -143,7 +144,7 @@ def materialize(spark: SparkSession, name: str, fingerprint: str, build, fmt: st
             if path_exists(spark, staging):
                 _delete(spark, staging)
             raise
-        if not _rename(spark, staging, path):
+        if not rename(spark, staging, path):
             # Another run published the same table first; its copy is identical.
             _delete(spark, staging)
     return spark.read.format(fmt).load(path)

@@ -75,16 +75,15 @@ class StudySpec:
     forest_memory_mb: int = 1024
     # Gradient-boosted trees.
     boost_rounds: int = 300
-    boost_depth: int = 6
+    boost_depth: int = 2
     boost_rate: float = 0.05
     boost_row_fraction: float = 0.8
     boost_feature_fraction: float = 0.8
     boost_max_bins: int = 128
-    # MLlib boosting takes first-order leaf steps with no leaf penalty; these
-    # leaf limits stand in for the hessian and L2 leaf regularisation of
-    # second-order boosting and keep 300 rounds from overfitting.  They were
-    # chosen by five-fold AUC on the training split.
+    # MLlib boosting takes first-order leaf steps with no leaf penalty.  Shallow
+    # trees with well-filled leaves keep 300 rounds from overfitting while every
+    # round still grows a tree; depth and leaf size were chosen by
+    # cross-validated AUC on the training split.
     boost_min_leaf: int = 50
-    boost_min_gain: float = 0.05
     thresholds: tuple[float, ...] = THRESHOLD_GRID
     extra: dict = field(default_factory=dict)

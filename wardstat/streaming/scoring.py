@@ -9,6 +9,9 @@ replaces its earlier score.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType, LongType
@@ -17,6 +20,7 @@ from wardstat.functions.text import bin_midpoint, null_sentinels
 from wardstat.operators import features as feat
 from wardstat.operators import models
 from wardstat.operators.cleaning import latest_version
+from wardstat.sources.store import path_exists, rename
 from wardstat.sources.tables import ENCOUNTERS, table_path
 from wardstat.spec import CATEGORICAL_FEATURES, FEATURE_COLUMNS
 from wardstat.streaming.sinks import UpsertLog, run_available, stream_home, stream_table
@@ -37,22 +41,34 @@ def score_rows(rows: DataFrame, modes: DataFrame, codes: DataFrame, model) -> Da
     return scored.unionByName(incomplete)
 
 
+def published_model(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, DataFrame, GBTClassificationModel]:
+    """Modes, codes and boosted model stored together under ``path``; fitted and published there if absent."""
+    if not path_exists(spark, path):
+        from wardstat.plans import model_input, study
+        staging = f"{path}.{uuid.uuid4().hex[:12]}.staging"
+        model_input.modes(spark, data_dir).write.parquet(f"{staging}/modes")
+        model_input.codes(spark, data_dir).write.parquet(f"{staging}/codes")
+        study.fitted_model(spark, data_dir, "boosted").write().save(f"{staging}/model")
+        rename(spark, staging, path)
+    return (spark.read.parquet(f"{path}/modes"), spark.read.parquet(f"{path}/codes"),
+            GBTClassificationModel.load(f"{path}/model"))
+
+
 def stream_score_encounters(spark: SparkSession, data_dir: str, max_files_per_batch: int | None = None,
                             modes: DataFrame | None = None, codes: DataFrame | None = None,
                             model=None) -> DataFrame:
     """Scores of the latest version of every encounter in the feed, kept current as rows land.
 
-    By default the encodings and model are the stored ones fitted on the
-    study tables of ``data_dir``.
+    By default the encodings and model are those that the first call fitted on
+    the study tables of ``data_dir`` and published beside the score table, so
+    that one model stands behind all scores however many files arrive.
     """
+    home = stream_home(spark, "stream_score_encounters", [table_path(data_dir, ENCOUNTERS)])
     if modes is None or codes is None or model is None:
-        from wardstat.plans import model_input, study
-        modes = model_input.modes(spark, data_dir) if modes is None else modes
-        codes = model_input.codes(spark, data_dir) if codes is None else codes
-        model = study.fitted_model(spark, data_dir, "boosted") if model is None else model
+        stored = published_model(spark, data_dir, f"{home}/published")
+        modes, codes, model = (given if given is not None else own for given, own in zip((modes, codes, model), stored))
     modes, codes = modes.cache(), codes.cache()
     src = stream_table(spark, data_dir, ENCOUNTERS, max_files_per_batch=max_files_per_batch)
-    home = stream_home(spark, "stream_score_encounters", [table_path(data_dir, ENCOUNTERS)])
     sink = UpsertLog(f"{home}/table", "encounter_id", SCORE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
