@@ -37,7 +37,7 @@ PIECES = regex.compile(
 UNITS = re.compile(r"(?<=\S)(?= \S)")
 #: Characters encoded together; what is new among them is merged in bulk.
 STRETCH = 1 << 20
-CACHED_UNITS = 250_000
+CACHED_UNITS = 600_000
 BATCH_TOKENS = 2_000_000
 NEVER = 1 << 60
 
@@ -157,7 +157,9 @@ class BytePairs(dict):
         """Put the ids of new units into the cache, which is emptied when full."""
         if len(self) + len(units) > CACHED_UNITS:
             self.clear()
-        new = {u: PIECES.findall(u) if u not in self.added else [] for u in units - self.keys()}
+        # A word of letters, with or without a space before it, is one piece; most units are.
+        new = {u: [u] if u.removeprefix(" ").isalpha() else PIECES.findall(u) if u not in self.added else []
+               for u in units - self.keys()}
         ids = self.transduce(set(chain.from_iterable(new.values())))
         for unit, pieces in new.items():
             self[unit] = (b"".join(map(ids.__getitem__, pieces)) if pieces else
