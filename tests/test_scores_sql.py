@@ -3,7 +3,7 @@
 import pytest
 
 from sqlcheck import assert_matches_sql, data_dir
-from wardstat.plans import scores
+from wardstat.plans import followup, scores
 
 CASES = [
     (scores.predict_label, scores.PREDICT_LABEL_SQL),
@@ -19,6 +19,9 @@ CASES = [
     (scores.compare_models, scores.COMPARE_MODELS_SQL),
     (scores.calibration_by_decile, scores.CALIBRATION_BY_DECILE_SQL),
     (scores.score_drift_by_month, scores.SCORE_DRIFT_BY_MONTH_SQL),
+    (scores.audit_subgroups, scores.AUDIT_SUBGROUPS_SQL),
+    (followup.derive_outcomes, followup.DERIVE_OUTCOMES_SQL),
+    (followup.followup_worklist, followup.FOLLOWUP_WORKLIST_SQL),
 ]
 
 

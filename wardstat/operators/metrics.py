@@ -181,6 +181,35 @@ def compare_models(scored: DataFrame, threshold: float = 0.5, by: str = "model")
     return summary.join(roc_auc(scored, by), by).select(by, "n", "accuracy", "auc", "f1")
 
 
+def subgroup_report(scored: DataFrame, attributes, by: str = "model", threshold: float = 0.5) -> DataFrame:
+    """Performance per model within each value of each attribute column; null is a value of its own.
+
+    Gives rows, positives, mean score, recall and false positive rate at score
+    > ``threshold`` (0 without such rows) and exact AUC (null with one class).
+    Everything is summed from counts per distinct score, so a value that most
+    rows share is reduced before any shuffle.
+    """
+    # Values are prefixed so that null has a key that joins.
+    groups = F.array(*[F.struct(F.lit(a).alias("attribute"),
+                                F.coalesce(F.concat(F.lit("="), F.col(a)), F.lit("")).alias("_value"))
+                       for a in attributes])
+    keys = [by, "attribute", "_value"]
+    counts = (scored.select(by, "label", "score", F.inline(groups)).groupBy(*keys, "score")
+              .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")))
+    pos, neg, hit = F.col("pos"), F.col("neg"), F.col("score") > threshold
+    half_below = F.col("cum_neg") - neg / 2.0
+    sums = running_sums(counts, keys, "score", ["neg"]).groupBy(*keys).agg(
+        F.sum(pos + neg).alias("n"), F.sum(pos).alias("n_pos"), F.sum(neg).alias("_neg"),
+        F.sum(F.col("score") * (pos + neg)).alias("_score"), F.sum(F.when(hit, pos).otherwise(0)).alias("_tp"),
+        F.sum(F.when(hit, neg).otherwise(0)).alias("_fp"), F.sum(pos * half_below).alias("_wins"))
+    return sums.select(
+        by, "attribute", F.when(F.col("_value") != "", F.substring("_value", 2, 2 ** 31 - 1)).alias("value"),
+        "n", "n_pos", (F.col("_score") / F.col("n")).alias("mean_score"),
+        _ratio(F.col("_tp"), F.col("n_pos")).alias("recall"),
+        _ratio(F.col("_fp"), F.col("_neg")).alias("false_positive_rate"),
+        F.try_divide(F.col("_wins"), F.col("n_pos").cast("double") * F.col("_neg")).alias("auc"))
+
+
 def calibration_deciles(scored: DataFrame, by: str = "model", groups: int = 10) -> DataFrame:
     """Per model, rows cut into ``groups`` equal-count score groups: mean score against observed rate.
 

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.functions.text import binary_label
+from wardstat.functions.text import binary_label, strip_space
 from wardstat.operators import metrics
-from wardstat.operators.cleaning import keep_best
+from wardstat.operators.cleaning import keep_best, latest_version
 from wardstat.plans import sqltext
 from wardstat.sources.store import input_fingerprint, materialize
-from wardstat.sources.tables import READMISSIONS, RISK_SCORES, read_table, table_path
+from wardstat.sources.tables import ENCOUNTERS, READMISSIONS, RISK_SCORES, read_table, table_path
 from wardstat.spec import THRESHOLD_GRID
 
 
@@ -270,3 +270,39 @@ q AS (SELECT g.model, g.bin, g.p AS q FROM g JOIN f ON g.model = f.model AND g.m
 SELECT g.model, g.month, CAST(max(g.n) AS BIGINT) AS n, sum((p - q) * ln(p / q)) AS psi,
        sum((p - q) * ln(p / q)) > 0.25 AS drifted
 FROM g JOIN q ON g.model = q.model AND g.bin = q.bin GROUP BY g.model, g.month"""
+
+
+AUDITED = ("race", "gender", "age")
+
+
+def audit_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each deployed model does within every race, gender and age group.
+
+    Unequal recall or false positive rates show whom a model serves worse.
+    Missing values, and encounters without a feature row, form a group of their own.
+    """
+    rows = read_table(spark, data_dir, ENCOUNTERS).select("encounter_id", "extracted_at", *AUDITED)
+    people = latest_version(rows).select("encounter_id", *[
+        F.when(~strip_space(F.col(c)).isin("?", ""), strip_space(F.col(c))).alias(c) for c in AUDITED])
+    return metrics.subgroup_report(scored(spark, data_dir).join(people, "encounter_id", "left"), AUDITED)
+
+
+def _audit_sql() -> str:
+    values = " UNION ALL ".join(
+        f"SELECT s.model, '{c}' AS attribute, CASE WHEN {sqltext.strip('e.' + c)} NOT IN ('?', '') "
+        f"THEN {sqltext.strip('e.' + c)} END AS value, s.label, s.score FROM scored s LEFT JOIN e USING (encounter_id)"
+        for c in AUDITED)
+    return with_scored(
+        ", e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY extracted_at DESC) "
+        f"AS rn FROM encounters) WHERE rn = 1), g AS ({values}), "
+        "r AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY model, attribute, value, score) - 1) / 2.0 AS rk "
+        "FROM g WINDOW w AS (PARTITION BY model, attribute, value ORDER BY score)) "
+        "SELECT model, attribute, value, count(*) AS n, count_if(label = 1) AS n_pos, avg(score) AS mean_score, "
+        "coalesce(count_if(label = 1 AND score > 0.5) / nullif(count_if(label = 1), 0), 0.0) AS recall, "
+        "coalesce(count_if(label = 0 AND score > 0.5) / nullif(count_if(label = 0), 0), 0.0) AS false_positive_rate, "
+        "(sum(rk) FILTER (WHERE label = 1) - count_if(label = 1) * (count_if(label = 1) + 1) / 2.0) "
+        "/ nullif(CAST(count_if(label = 1) AS DOUBLE) * count_if(label = 0), 0) AS auc "
+        "FROM r GROUP BY model, attribute, value")
+
+
+AUDIT_SUBGROUPS_SQL = _audit_sql()
