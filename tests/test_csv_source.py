@@ -3,10 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from wardstat.operators.cleaning import drop_present, filter_class, select_present
+from wardstat.plans.extracts import cohort_from_first_source
 from wardstat.sources.csv import read_csv
+from wardstat.sources.extracts import read_lines
 
 
 def _write(text: str) -> str:
@@ -39,3 +42,36 @@ def test_column_helpers(spark):
     assert drop_present(df, ["age", "missing"]).columns == ["id", "readmitted"]
     assert select_present(df, ["readmitted", "nope", "id"]).columns == ["readmitted", "id"]
     assert [r["id"] for r in filter_class(df, "readmitted", 1).collect()] == [2]
+
+
+def test_integers_too_long_for_a_long_stay_text(spark):
+    df = read_csv(spark, _write("a,b\n1,123456789012345678901234567890\n2,3\n"))
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "string"]
+    assert [r["b"] for r in df.orderBy("a").collect()] == ["123456789012345678901234567890", "3"]
+
+
+def test_lines_are_numbered_across_blocks(spark):
+    text = "".join(f"line {i}\n" for i in range(1, 2001)) + "\n"
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        rows = read_lines(spark, _write(text)).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r["file_name"], r["line_no"], r["line"]) for r in rows] == (
+        [("part.csv", i, f"line {i}") for i in range(1, 2001)] + [("part.csv", 2001, "")])
+
+
+def test_cohort_falls_back_to_csv_files(spark, caplog):
+    # Made-up extract: patient 7 comes twice, one line is short, ages and placeholders vary.
+    path = _write("Encounter ID,patient_nbr,age,race,readmitted\n5,7,[70-80),?,NO\n3,7,[60-70),x, <30\n9,8\n4,,?,y,>30\n")
+    got = cohort_from_first_source(spark, path + "/missing", path).orderBy("encounter_id").collect()
+    assert [(r["line_no"], r["encounter_id"], r["race"], r["readmitted"], r["age_numeric"]) for r in got] == [
+        (3, 3, "x", 1, 65), (5, 4, "y", 0, None)]
+    # Without a patient column every row stays, with a warning.
+    path = _write("encounter_id,readmitted\n5,NO\n5,NO\n")
+    with caplog.at_level("WARNING"):
+        assert cohort_from_first_source(spark, path + "/missing", path).count() == 2
+    assert "patient_nbr" in caplog.text
+    with pytest.raises(FileNotFoundError):
+        cohort_from_first_source(spark, path + "/missing", path + "/gone")

@@ -9,6 +9,8 @@ whole in one task.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -17,6 +19,8 @@ from wardstat.functions.text import (
     A1C_COLUMN, bin_midpoint, binary_label, normalize_name, null_sentinels,
 )
 
+log = logging.getLogger(__name__)
+
 
 def attach_targets(features: DataFrame, targets: DataFrame, key: str = "encounter_id") -> DataFrame:
     """Full outer join of features and targets on ``key``; unmatched rows of both sides kept.
@@ -129,12 +133,14 @@ def prepare_cohort(loaded: DataFrame, patient: str = "patient_nbr", key: str = "
     """First encounter per patient with placeholders nulled, numeric age and a 0/1 target.
 
     Deduplication runs before placeholder replacement, so placeholders never
-    decide which row is kept.
+    decide which row is kept.  Without a patient column every row stays.
     """
     require_columns(loaded, [target])
-    extra = [c for c in ("recorded_at", target) if c in loaded.columns]
+    order = [c for c in ("extracted_at", "recorded_at", target) if c in loaded.columns]
     if patient in loaded.columns:
-        loaded = first_per_patient(loaded, patient, key, "extracted_at", extra)
+        loaded = keep_best(loaded, patient, [lowest_first(key), *map(newest_first, order)])
+    else:
+        log.warning("no column %s: keeping all encounters instead of each patient's first", patient)
     cleaned = null_sentinels(loaded)
     out = cleaned.withColumn(target, binary_label(F.col(target), positive))
     if age in out.columns:
@@ -155,9 +161,12 @@ def cohort_from_feeds(encounters: DataFrame, outcomes: DataFrame, patient: str =
     group, found with an anti-join on encounter ids.  Rows that tie on the
     ordering are copies, so the result equals the join-first definition.
     """
-    template = load_encounters(encounters, outcomes).columns
+    loaded = load_encounters(encounters, outcomes)
+    template = loaded.columns
     enc, out = normalize_columns(encounters), normalize_columns(outcomes)
     require_columns(out, [target])
+    if patient not in enc.columns:
+        return prepare_cohort(loaded, patient, key, target, positive, age)
     first = first_per_patient(enc, patient, key, "extracted_at")
     latest = keep_best(out, key, [F.col("recorded_at"), F.col(target)])
     orphans = latest.join(enc.select(key).distinct(), key, "left_anti")

@@ -4,11 +4,18 @@ and quarantine.  Parsed rows and quarantined lines are written as tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardstat.functions.text import bin_midpoint, binary_label, null_sentinels
+from wardstat.operators import cleaning
 from wardstat.sources import extracts
 from wardstat.sources.store import input_fingerprint, materialize
-from wardstat.sources.tables import ENCOUNTER_LINES, read_table, table_path
+from wardstat.sources.tables import ENCOUNTER_LINES, read_first_available, read_table, table_path
+
+log = logging.getLogger(__name__)
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +48,37 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                        lambda: extracts.quarantine_lines(lines(spark, data_dir)))
 
 
+def csv_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The study cohort from a folder of CSV extract files, with each row's file and line.
+
+    Malformed lines, and all lines of files without outcomes, are written to the
+    table ``csv_quarantine``.  Files without a patient column are reported; their
+    rows cannot be reduced to one per patient and all stay.
+    """
+    fp = input_fingerprint(spark, [folder], {"step": "csv", "version": 1})
+    text = materialize(spark, "csv_lines", fp, lambda: extracts.read_lines(spark, folder))
+    materialize(spark, "csv_quarantine", fp, lambda: extracts.quarantine_lines(text))
+    without = extracts.headers(text).agg(*[F.count_if(~F.array_contains("names", c)).alias(c)
+                                           for c in (extracts.TARGET, extracts.PATIENT)]).collect()[0]
+    for column, n_files in without.asDict().items():
+        if n_files:
+            log.warning("%d CSV files have no column %s", n_files, column)
+    rows = null_sentinels(extracts.first_rows_per_patient(extracts.parse_lines(text), text),
+                          columns=extracts.EXTRACT_SCHEMA.names)
+    return (rows.withColumn(extracts.TARGET, binary_label(F.col(extracts.TARGET)))
+            .withColumn("age_numeric", bin_midpoint(F.col("age"))))
+
+
+def table_cohort(spark: SparkSession, path: str) -> DataFrame:
+    """The study cohort from a stored table of encounters with outcomes."""
+    return cleaning.prepare_cohort(cleaning.conform_loaded(spark.read.parquet(path)))
+
+
+def cohort_from_first_source(spark: SparkSession, table: str, csv_folder: str) -> DataFrame:
+    """The study cohort from the encounter table or, where that is missing, from CSV files."""
+    return read_first_available(spark, [(table, table_cohort), (csv_folder, csv_cohort)])
+
+
 # ------------------------------------------------------- reference SQL
 
 _PATTERN = r',("(?:[^"]|"")*"|[^,]*)'

@@ -42,15 +42,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
 
 
 def infer_types(text: DataFrame) -> StructType:
-    """Long for columns whose non-null cells are all integers, double for all numbers, else string."""
+    """Long for columns whose non-null cells are all integers, double for all numbers, else string.
+
+    A column of integers too long for a long stays text, so no digit is lost.
+    """
     aggs = []
     for i, c in enumerate(text.columns):
         x = F.col(c)
         aggs += [F.count_if(x.isNotNull() & ~x.rlike(_INT)).alias(f"i{i}"),
-                 F.count_if(x.isNotNull() & ~x.rlike(_NUM)).alias(f"n{i}")]
+                 F.count_if(x.isNotNull() & ~x.rlike(_NUM)).alias(f"n{i}"),
+                 F.count_if(x.rlike(_INT) & F.trim(x).try_cast("bigint").isNull()).alias(f"long{i}")]
     row = text.agg(*aggs).collect()[0]
     fields = []
     for i, c in enumerate(text.columns):
-        dtype = LongType() if row[f"i{i}"] == 0 else DoubleType() if row[f"n{i}"] == 0 else StringType()
+        dtype = (StringType() if row[f"long{i}"] or row[f"n{i}"] else DoubleType() if row[f"i{i}"] else LongType())
         fields.append(StructField(c, dtype))
     return StructType(fields)

@@ -13,7 +13,7 @@ header, so the work spreads over files and lines with no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -46,6 +46,28 @@ EXTRACT_SCHEMA = StructType([
 
 TARGET = "readmitted"
 OPTIONAL = "A1Cresult"
+PATIENT = "patient_nbr"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of the text files under ``path``, lines counted from 1.
+
+    A folder partitioned by ``file_name`` names its files so; others carry their
+    own names.  Lines are numbered block by block and shifted by the lines of
+    the blocks before, so a large file is never read by one task.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("file_name").cast("string") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    block = ["_path", "_start"]
+    rows = raw.select(name.alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+                      F.col("_metadata.file_block_start").alias("_start"),
+                      F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (rows.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("_id"))
+    return (rows.withColumn("_place", place).join(shifts, block)
+            .select("file_name", (F.col("_before") + F.col("_place")).cast("int").alias("line_no"), "line"))
 
 
 def split_cells(line: Column) -> Column:
@@ -137,3 +159,17 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return (data.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("file_name", F.col("line_no").cast("int").alias("line_no"), "line", "reason",
                     n_cells.alias("n_cells"), n_expected.alias("n_expected")))
+
+
+def first_rows_per_patient(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Of parsed ``rows``, each patient's with the lowest encounter id, ties to the first file and line.
+
+    Rows without a patient number form one group; rows of files whose header
+    has no such column all stay.
+    """
+    known = headers(lines).select("file_name", F.array_contains("names", PATIENT).alias("_known"))
+    marked = rows.join(known, "file_name")
+    order = F.struct(F.col("encounter_id").isNull(), "encounter_id", "file_name", "line_no")
+    first = (marked.where("_known").groupBy(PATIENT)
+             .agg(F.min_by(F.struct(*rows.columns), order).alias("_row")).select("_row.*"))
+    return first.unionByName(marked.where("NOT _known").select(*rows.columns))

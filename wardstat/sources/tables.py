@@ -25,11 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_first_available(spark: SparkSession, locations, fmt: str = "parquet", **options) -> DataFrame:
     """Read the first location that exists, falling back in order when one is missing.
 
-    Later locations are not read.  A location that exists but cannot be read
-    raises, as does a list in which no location exists.
+    A location is a path, read as ``fmt``, or a pair of a path and the function
+    of ``(spark, path)`` that reads it, so sources of different kinds can stand
+    in one list.  Later locations are not read.  A location that exists but
+    cannot be read raises, as does a list in which no location exists.
     """
-    locations = list(locations)
-    for location in locations:
-        if path_exists(spark, location):
-            return spark.read.format(fmt).options(**options).load(location)
-    raise FileNotFoundError(f"none of the sources exists: {locations}")
+    sources = [place if isinstance(place, tuple) else (place, None) for place in locations]
+    for path, reader in sources:
+        if path_exists(spark, path):
+            return reader(spark, path) if reader else spark.read.format(fmt).options(**options).load(path)
+    raise FileNotFoundError(f"none of the sources exists: {[path for path, _ in sources]}")
