@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from wardstat.operators import features as feat
-from wardstat.operators import metrics, models
+from wardstat.operators import metrics, models, shapley
 from wardstat.plans.model_input import model_input
 from wardstat.plans.profile import profile_cohort
 from wardstat.sources import store
@@ -35,10 +35,10 @@ SPEC = StudySpec()
 MODEL_NAMES = ("logistic", "forest", "boosted")
 _LOADERS = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel,
             "boosted": GBTClassificationModel}
-_FEATURES = {"logistic": "features_scaled", "forest": "features", "boosted": "features"}
+FEATURES_OF = {"logistic": "features_scaled", "forest": "features", "boosted": "features"}
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, step: str, spec: StudySpec) -> str:
+def input_key(spark: SparkSession, data_dir: str, step: str, spec: StudySpec) -> str:
     paths = [table_path(data_dir, ENCOUNTERS), table_path(data_dir, READMISSIONS)]
     settings = {k: v for k, v in dataclasses.asdict(spec).items() if k != "extra"}
     return store.input_fingerprint(spark, paths, {"step": step, "version": 2, **settings})
@@ -56,7 +56,7 @@ def _train_ratio(train: DataFrame):
     return feat.positive_weight(train, "label").collect()[0]["ratio"]
 
 
-def _fit(name: str, train: DataFrame, spec: StudySpec):
+def fit_named(name: str, train: DataFrame, spec: StudySpec):
     if name == "logistic":
         return models.fit_logistic(train, spec, "features_scaled", "weight")
     if name == "forest":
@@ -64,14 +64,19 @@ def _fit(name: str, train: DataFrame, spec: StudySpec):
     return models.fit_boosted(train, _train_ratio(train), spec, "features")
 
 
+def model_path(spark: SparkSession, data_dir: str, name: str, spec: StudySpec = SPEC) -> str:
+    """Where the fitted ``name`` model for these inputs is stored."""
+    return store.stored_path(spark, "models", name, input_key(spark, data_dir, f"model:{name}", spec))
+
+
 def fitted_model(spark: SparkSession, data_dir: str, name: str, spec: StudySpec = SPEC):
     """The fitted ``name`` model for these inputs: loaded if stored, else fitted and stored."""
-    path = store.stored_path(spark, "models", name, _fingerprint(spark, data_dir, f"model:{name}", spec))
+    path = model_path(spark, data_dir, name, spec)
     if store.path_exists(spark, f"{path}/metadata/_SUCCESS"):
         return _LOADERS[name].load(path)
     train = models.stable_layout(train_rows(spark, data_dir)).persist()
     try:
-        model = _fit(name, train, spec)
+        model = fit_named(name, train, spec)
     finally:
         train.unpersist()
     staging = f"{path}.{uuid.uuid4().hex[:12]}.staging"
@@ -92,13 +97,13 @@ def scored_test(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC) -> D
             fitted = dict(zip(MODEL_NAMES, pool.map(lambda n: fitted_model(spark, data_dir, n, spec), MODEL_NAMES)))
         parts = []
         for name in MODEL_NAMES:
-            parts.append(models.score(fitted[name], test_rows(spark, data_dir), _FEATURES[name])
+            parts.append(models.score(fitted[name], test_rows(spark, data_dir), FEATURES_OF[name])
                          .select(F.lit(name).alias("model"), "encounter_id", "label", "score"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-    return store.materialize(spark, "scored_test", _fingerprint(spark, data_dir, "scored_test", spec), build)
+    return store.materialize(spark, "scored_test", input_key(spark, data_dir, "scored_test", spec), build)
 
 
 # ---------------------------------------------------------------- jobs
@@ -155,6 +160,17 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     return ranked(boosted_importances(spark, data_dir)).where(F.col("rank") <= k)
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every feature adds to the log-odds of each held-out boosted score.
+
+    An encounter's contributions, with the common ``base``, sum to its log-odds.
+    """
+    model = fitted_model(spark, data_dir, "boosted")
+    nodes = spark.read.parquet(f"{model_path(spark, data_dir, 'boosted')}/data")
+    leaves = shapley.boosted_leaves(nodes, model.treeWeights)
+    return shapley.explain(test_rows(spark, data_dir), leaves, FEATURE_COLUMNS)
+
+
 def _fold_auc(spark: SparkSession, train: DataFrame, name: str, fold: int, spec: StudySpec):
     fit_rows = train.where(F.col("fold") != fold)
     held = train.where(F.col("fold") == fold)
@@ -168,8 +184,8 @@ def _fold_auc(spark: SparkSession, train: DataFrame, name: str, fold: int, spec:
         means, devs = feat.fit_scaler(fit_rows, "features", len(FEATURE_COLUMNS))
         fit_rows = feat.scale(fit_rows, means, devs)
         held = feat.scale(held, means, devs)
-    model = _fit(name, fit_rows, spec)
-    scores = models.score(model, held, _FEATURES[name]).withColumn("model", F.lit(name))
+    model = fit_named(name, fit_rows, spec)
+    scores = models.score(model, held, FEATURES_OF[name]).withColumn("model", F.lit(name))
     row = metrics.roc_auc(scores, "model").collect()
     return name, fold, (row[0]["auc"] if row else None)
 
@@ -195,7 +211,7 @@ def cross_validation_scores(spark: SparkSession, data_dir: str, spec: StudySpec
         schema = StructType([StructField("model", StringType()), StructField("fold", IntegerType()),
                              StructField("auc", DoubleType())])
         return spark.createDataFrame(results, schema)
-    return store.materialize(spark, "cv_scores", _fingerprint(spark, data_dir, "cv:shared-layout", spec), build)
+    return store.materialize(spark, "cv_scores", input_key(spark, data_dir, "cv:shared-layout", spec), build)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
