@@ -8,18 +8,34 @@ from sqlcheck import data_dir
 from wardstat.llm import line_dedup
 
 
+END = re.compile(r"""(?:[!?…؟।۔]|(?:[^\w\s.]|_|[^\W_]{2})\.)["'”’»)\]]{0,2}(?=\s+\S)|[。！？][」』”’）]{0,2}(?=[^\s。！？」』”’）])""")
+
+
+def sentences(row):
+    """A row of text cut behind each sentence."""
+    cuts = [0, *sorted({m.end() for i in range(len(row)) if (m := END.match(row, i))}), len(row)]
+    return [row[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def plain(docs):
-    """Remaining text of each (id, text): lines under a window that stood earlier go."""
+    """Remaining text of each (id, text): lines and sentences under a window that stood earlier go."""
     seen, out = set(), {}
     for key, text in sorted(docs):
-        lines = text.split("\n")
+        rows = [sentences(row) for row in text.split("\n")]
+        lines = [(r, n) for r, row in enumerate(rows) for n in range(len(row))]
         gone = set()
         for i in range(len(lines) - 2):
-            window = tuple(x if re.search(r"\S", x, re.A) else None for x in lines[i:i + 3])
+            window = tuple(rows[r][n].strip() or None for r, n in lines[i:i + 3])
             if any(window) and window in seen:
-                gone |= {i, i + 1, i + 2}
+                gone |= {*lines[i:i + 3]}
             seen.add(window)
-        out[key] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+        left = []
+        for r, row in enumerate(rows):
+            kept = [n for n in range(len(row)) if (r, n) not in gone]
+            if kept:
+                joined = "".join(row[n] for n in kept)
+                left.append(joined.lstrip() if kept[0] else joined)
+        out[key] = "\n".join(left)
     return out
 
 
@@ -47,6 +63,19 @@ def test_odd_rows(spark):
     assert got[5].text == "0\n1\n2" and got[5].n_removed == 7
 
 
+def test_passage_inside_a_paragraph(spark):
+    # Made-up paragraphs that quote one passage: as a whole line, and between other sentences of a line.
+    passage = 'The mill closed in May. Who bought it? "Nobody did." The owner left for Graz.'
+    texts = {1: f"News\n{passage}\nMore", 2: f"Other\n{passage}\nEnd", 3: f"So it was. {passage} Then rain came.\nEnd",
+             4: f"Start\n{passage} Snow fell.", 5: f"It froze. {passage}\nLast", 6: "By J. R. R. Moor", 7: "For J. R. R. Hill",
+             8: "雨が降った。風も吹いた。夜になった。終わり", 9: "朝。雨が降った。風も吹いた。夜になった。昼"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
+    assert got == texts | {2: "Other\nEnd", 3: "So it was. Then rain came.\nEnd", 4: "Start\nSnow fell.",
+                           5: "It froze.\nLast", 9: "朝。昼"}
+    assert got == plain(texts.items())
+
+
 def test_extra_columns_stay(spark):
     df = spark.createDataFrame([(1, "a\nb\nc", "s", 5)], "doc_id long, text string, source string, n_lines int")
     assert line_dedup.remove_repeated_lines(df).columns == ["doc_id", "text", "source", "n_lines", "n_removed"]
