@@ -18,6 +18,19 @@ def test_accuracy_on_held_out_documents(spark, scale, least):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_texts_of_several_megabytes(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").where("lang is not null and text is not null")
+    asked = docs.where(language.held_out(docs.doc_id)).select("lang", "text").collect()
+    joined = {}
+    for r in asked:
+        joined.setdefault(r.lang, []).append(r.text)
+    # Texts of a language are repeated in turn until they make up 5 MB.
+    long = [(name, ("\n".join(texts) * (1 + 5_000_000 // sum(map(len, texts))))[:5_000_000]) for name, texts in joined.items()]
+    rows = language.identify(spark.createDataFrame(long, "truth string, text string"),
+                             docs.where(~language.held_out(docs.doc_id))).select("truth", "lang_pred").collect()
+    assert len(rows) > 2 and all(r.truth == r.lang_pred for r in rows), rows
+
+
 def test_odd_texts_and_columns(spark):
     # Made-up texts in two invented languages.
     known = spark.createDataFrame([(i, "lorem ipsum dolor " * (i + 1), "la") for i in range(9)]

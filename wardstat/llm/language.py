@@ -6,12 +6,16 @@ kernel's space (Nyström); one-versus-rest ridge regression on the similarities
 to them gives a score for each language.  Since the kernel is a product of
 presence vectors, the landmarks fold into one weight per n-gram and language,
 and whole batches of texts are scored by one matrix product.
+
+A long text holds nearly every n-gram, whatever its language.  It is therefore
+cut into pieces of bounded length, and the mean of their scores is its own.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +31,21 @@ SAMPLE = 4000
 LANDMARKS = 400
 RIDGE = 0.1
 ROWS = 512
+#: Most bytes of a text that are looked at together.
+PIECE = 1 << 15
+
+
+def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut into even pieces of at most ``PIECE`` bytes, and how many each text has (one at least)."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    length = np.diff(ends)
+    times = np.maximum(-(-length // PIECE), 1)
+    of = np.repeat(np.arange(len(texts)), times)
+    nth = np.arange(len(of)) - np.repeat(np.cumsum(times) - times, times)
+    begins = np.append(ends[of] + nth * length[of] // times[of], ends[-1])
+    return pa.Array.from_buffers(pa.large_string(), len(of), [None, pa.py_buffer(begins), data or pa.py_buffer(b"")]), times
 
 
 def presence(texts: pa.Array):
@@ -48,22 +67,33 @@ def presence(texts: pa.Array):
 
 
 def training_sample(texts: DataFrame, key: str, text: str, lang: str) -> tuple[np.ndarray, np.ndarray]:
-    """Presence vectors and languages of at most ``SAMPLE`` texts, as evenly from all languages as they allow."""
-    counts = {r[0]: r[1] for r in texts.groupBy(lang).count().collect()}
+    """Presence vectors and languages of at most ``SAMPLE`` pieces, as evenly from all languages as they allow."""
+    times = F.greatest(F.ceil(F.octet_length(text) / PIECE), F.lit(1)).cast("int")
+    counts = {r[0]: r[1] for r in texts.groupBy(lang).agg(F.sum(times)).collect()}
     if not counts:
         return np.zeros((0, PLACES), np.float32), np.array([], dtype=object)
     share = {name: SAMPLE * 0.9 / len(counts) / n for name, n in counts.items()}
-    part = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / float(1 << 30)
-    chosen = texts.where(part < F.create_map(*[F.lit(x) for kv in share.items() for x in kv])[F.col(lang)])
+    limit = F.create_map(*[F.lit(x) for kv in share.items() for x in kv])[F.col(lang)]
+
+    def is_chosen(nth: Column) -> Column:
+        number = F.when(nth == 0, F.xxhash64(F.lit("sample"), key)).otherwise(F.xxhash64(F.lit("sample"), key, nth))
+        return F.pmod(number, F.lit(1 << 30)) / float(1 << 30) < limit
+
+    chosen = (texts.select(lang, text, F.filter(F.sequence(F.lit(0), times - 1), is_chosen).alias("_chosen"))
+              .where(F.size("_chosen") > 0))
 
     def work(batches):
         for batch in batches:
-            for start, held in presence(batch.column(1)):
+            cut, n_pieces = pieces(batch.column(1))
+            of = pc.list_parent_indices(batch.column(2)).to_numpy()
+            at = (np.cumsum(n_pieces) - n_pieces)[of] + pc.list_flatten(batch.column(2)).to_numpy()
+            langs = batch.column(0).take(pa.array(of))
+            for start, held in presence(cut.take(pa.array(at))):
                 bits = [row.tobytes() for row in np.packbits(held.astype(bool), axis=1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(bits)), pa.array(bits, pa.binary())], ["lang", "bits"])
+                    [langs.slice(start, len(bits)), pa.array(bits, pa.binary())], ["lang", "bits"])
 
-    rows = (chosen.select(lang, text).mapInArrow(work, "lang string, bits binary")
+    rows = (chosen.mapInArrow(work, "lang string, bits binary")
             .limit(SAMPLE).collect())
     rows.sort(key=lambda r: (r.lang, bytes(r.bits)))
     bits = np.frombuffer(b"".join(bytes(r.bits) for r in rows), dtype=np.uint8).reshape(len(rows), PLACES // 8)
@@ -104,16 +134,20 @@ def identify(docs: DataFrame, examples: DataFrame, key: str = "doc_id", text: st
 
     def work(batches):
         for batch in batches:
-            for start, held in presence(batch.column(at)):
-                n = len(held)
-                letter = batch.column(len(columns)).slice(start, n).to_numpy(zero_copy_only=False)
-                value = held @ weights / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1))
-                best = value.argmax(axis=1) if names else np.zeros(n, int)
-                lang_pred = [names[b] if names and has else UNKNOWN for b, has in zip(best, letter)]
-                score = np.clip((value.max(axis=1) + 1) / 2, 0, 1) if names else np.zeros(n)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(start, n).columns[:-1], pa.array(lang_pred, pa.string()),
-                     pa.array(np.where(letter, score, 0.0).astype(np.float64))], [*columns, "lang_pred", "score"])
+            cut, n_pieces = pieces(batch.column(at))
+            n, of = batch.num_rows, np.repeat(np.arange(batch.num_rows), n_pieces)
+            value = np.zeros((n, len(names)))
+            for start, held in presence(cut):
+                one = held @ weights / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1))
+                np.add.at(value, of[start:start + len(held)], one)
+            value /= n_pieces[:, None]
+            letter = batch.column(len(columns)).to_numpy(zero_copy_only=False)
+            best = value.argmax(axis=1) if names else np.zeros(n, int)
+            lang_pred = [names[b] if names and has else UNKNOWN for b, has in zip(best, letter)]
+            score = np.clip((value.max(axis=1) + 1) / 2, 0, 1) if names else np.zeros(n)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(lang_pred, pa.string()),
+                 pa.array(np.where(letter, score, 0.0).astype(np.float64))], [*columns, "lang_pred", "score"])
 
     return kept.mapInArrow(work, schema)
 
