@@ -93,6 +93,15 @@ def test_estimate_of_whole_sets_is_exact():
     assert near_duplicates.estimated_similarity(a, b).tolist() == [0.5, 1, 0, 1]
 
 
+@pytest.mark.parametrize("others_size", [64, 300])
+def test_similar_pair_in_a_list_full_of_others(spark, others_size):
+    pack = lambda first: np.arange(first, first + 64, dtype=">u4").tobytes()
+    rows = [(i, others_size, [7], pack(1000 * i)) for i in range(1, 700)]
+    rows += [(k, 64, [7], pack(5)) for k in (1001, 1002)]
+    df = spark.createDataFrame(rows, "rep long, n_shingles long, lists array<long>, sketch binary")
+    assert {r.node: r.component for r in near_duplicates.clusters(df, 0.8).collect()} == {1001: 1001, 1002: 1001}
+
+
 def test_components_of_chains_stars_and_odd_links(spark):
     rng = random.Random(5)
     links = [(i, i + 1) for i in range(60)] + [(1000, 1000 + i) for i in range(1, 80)] + [(2000 + i, 2100) for i in range(80)]

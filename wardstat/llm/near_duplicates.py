@@ -2,9 +2,10 @@
 
 1. One hash function orders all shingles.  A document's sketch is its smallest
    hashes (bottom-k), dealt out to a number of lists by their value.
-2. Inverted lists: documents that retain the same few smallest values in a
-   list meet there.  Each is paired with two members of the list picked by a
-   hash, so a list of any length gives pairs in proportion to its length.
+2. Inverted lists: documents of like length that retain the same few smallest
+   values in a list meet there.  Each is paired with two members of the list
+   picked by a hash.  If all are close to the first of them, the list is one
+   cluster; else all its members are compared, in blocks of bounded size.
 3. The overlap of the two sketches within the sketch of their union estimates
    the similarity; pairs far below the threshold are dropped.  The rest joins
    documents to clusters.
@@ -22,6 +23,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,25 +109,53 @@ def estimated_similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
 def clusters(sketches: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component``: sketches that may have a similar one, with their cluster."""
     lowest = 2 * similarity - 1 - SLACK
-    listed = sketches.select("rep", F.explode("lists").alias("list"))
+    # Similar sets differ in size by a factor of 1 / similarity at most, so two of them share one of their two bands.
+    band = F.floor(F.log("n_shingles") / (-math.log(similarity) * 1.0001))
+    listed = sketches.select("rep", F.explode(F.flatten(F.transform(
+        "lists", lambda x: F.array(F.xxhash64(x, band), F.xxhash64(x, band + 1))))).alias("list"))
     pick = F.xxhash64("list", "rep")
-    leaders = (listed.groupBy("list").agg(F.min_by("rep", pick).alias("one"), F.max_by("rep", pick).alias("two"))
-               .where("one != two").select("list", F.array("one", "two").alias("leaders")))
-    pairs = (listed.join(leaders, "list").select("rep", F.explode("leaders").alias("leader"))
-             .where("rep != leader")
-             .select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct())
+    leaders = (listed.groupBy("list").agg(F.min_by("rep", pick).alias("one"), F.max_by("rep", pick).alias("two"),
+                                          F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("rep")).alias("members"))
+               .where("one != two"))
+    met = (listed.join(leaders, "list").withColumn("leader", F.explode(F.array("one", "two"))).where("rep != leader")
+           .withColumns({"a": F.least("rep", "leader"), "b": F.greatest("rep", "leader")}))
     of = sketches.select("rep", "sketch")
-    both = (pairs.join(of.toDF("a", "sketch_a"), "a").join(of.toDF("b", "sketch_b"), "b")
+    both = (met.select("a", "b").distinct().join(of.toDF("a", "sketch_a"), "a").join(of.toDF("b", "sketch_b"), "b")
             .select("a", "b", "sketch_a", "sketch_b"))
 
-    def likely(batches):
+    def compared(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 4096):
                 part = batch.slice(start, 4096)
                 near = estimated_similarity(part.column(2), part.column(3)) >= lowest
-                yield part.select(["a", "b"]).filter(pa.array(near))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(near)], ["a", "b", "near"])
 
-    return components(both.mapInArrow(likely, "a long, b long"), "a", "b")
+    def linked_in_block(batches):
+        for rows in runs(batches, "_pair"):
+            rows = rows.combine_chunks()
+            ids, small = rows["rep"].to_numpy(), rows["sketch"].chunk(0)
+            size = pc.binary_length(small).to_numpy() // 4
+            value = np.frombuffer(b"".join(small.to_pylist()), dtype=">u4")
+            common = common_counts(np.repeat(np.arange(len(ids)), size), value, len(ids))
+            # The estimate is at most this share, which is quicker to get.
+            one, two = np.nonzero(np.triu(common >= lowest * np.maximum(size[:, None], size), 1))
+            linked = np.zeros(common.shape, dtype=bool)
+            for start in range(0, len(one), 4096):
+                x, y = one[start:start + 4096], two[start:start + 4096]
+                near = estimated_similarity(small.take(pa.array(x)), small.take(pa.array(y))) >= lowest
+                linked[x[near], y[near]] = linked[y[near], x[near]] = True
+            least = smallest_linked(ids, linked)
+            far = least != ids
+            yield pa.RecordBatch.from_arrays([pa.array(ids[far]), pa.array(least[far])], ["a", "b"])
+
+    pairs = saved(both.mapInArrow(compared, "a long, b long, near boolean"))
+    # Lists with the same members need one comparison.
+    mixed = (met.where("n > 2 AND leader = one").join(pairs.where("NOT near"), ["a", "b"], "left_semi")
+             .groupBy("n", "members").agg(F.min("list").alias("list")).select("list"))
+    members = listed.join(mixed, "list", "left_semi").join(of, "rep")
+    links = (paired_blocks(members, "list", "rep").select("_pair", "rep", "sketch")
+             .mapInArrow(linked_in_block, "a long, b long"))
+    return components(pairs.where("near").select("a", "b").union(links), "a", "b")
 
 
 def common_counts(of: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
@@ -187,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     classes = read.where("n_shingles > 0").groupBy(*digest).agg(F.min(key).alias("rep"))
     classes = saved(classes)
     sketches = saved(read.join(classes.select(F.col("rep").alias(key)), key, "left_semi")
-                     .dropDuplicates([key]).select(F.col(key).alias("rep"), "lists", "sketch"))
+                     .dropDuplicates([key]).select(F.col(key).alias("rep"), "n_shingles", "lists", "sketch"))
     found = clusters(sketches, similarity).withColumnRenamed("node", "rep")
     texts = docs.select(F.col(key).cast("long").alias("rep"), F.col(text).alias("text"))
     links = verified_links(texts.join(found, "rep"), words, similarity)
