@@ -52,8 +52,10 @@ def test_roc_curve_matches_direct_definition(spark):
     import random
     rng = random.Random(7)
     pairs = [(rng.randint(0, 1), round(rng.random(), 2)) for _ in range(400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that the scores fill several slices
     got = sorted((r["point"], r["threshold"], r["fpr"], r["tpr"])
-                 for r in metrics.roc_curve(scored(spark, pairs), ranges=5).collect())
+                 for r in metrics.roc_curve(scored(spark, pairs)).collect())
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     scores = sorted({s for _, s in pairs}, reverse=True)
     P = sum(y for y, _ in pairs)
     N = len(pairs) - P

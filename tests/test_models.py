@@ -12,7 +12,7 @@ def test_logistic_reaches_optimum(spark):
     folder = data_dir("sf0.01")
     coef = {r["term"]: r["coefficient"] for r in study.fit_logistic(spark, folder).collect()}
     assert list(coef) == list(FEATURE_COLUMNS) + ["intercept"]
-    train = study.train_rows(spark, folder)
+    train = study.split_rows(spark, folder, "train")
     n_train = train.count()
     grad = models.logistic_gradient(train, [coef[f] for f in FEATURE_COLUMNS], coef["intercept"])
     assert max(abs(g) for g in grad) < 1e-4 * n_train
@@ -35,8 +35,9 @@ def test_scores_and_auc(spark):
 
 def test_boosting_grows_trees(spark):
     folder = data_dir("sf0.01")
-    trees = study.fitted_model(spark, folder, "boosted").trees
-    assert len(trees) == 300 and sum(t.numNodes > 1 for t in trees) >= 270
+    trees = study.fitted_trees(spark, folder, "boosted")
+    assert trees.select("tree").distinct().count() == 300
+    assert trees.where("feature >= 0").select("tree").distinct().count() >= 270
     held = study.fit_boosted(spark, folder)
     assert held.select("score").distinct().count() > held.count() / 4
 

@@ -1,31 +1,37 @@
-"""Report sink: one table per result, replaced whole on rerun."""
+"""Report sink: one table per result, each holding its job's rows, replaced whole on rerun."""
 
 import tempfile
 
+import pytest
+
 from sqlcheck import data_dir
 from wardstat.plans import report
-from wardstat.sources.store import replace_table
+from wardstat.sources import store
 
 
-def test_write_report_counts_match(spark):
-    folder = data_dir("sf0.01")
-    out = tempfile.mkdtemp(prefix="report-")
+def test_report_tables_hold_their_jobs_rows(spark):
+    folder, out = data_dir("sf0.01"), tempfile.mkdtemp(prefix="report-")
     first = {r["report"]: r["n_rows"] for r in report.write_reports(spark, folder, out).collect()}
     assert set(first) == {name for name, _ in report.REPORTS}
-    assert first["correlation_matrix"] == 64 and first["top_features"] == 8
-    again = {r["report"]: r["n_rows"] for r in report.write_reports(spark, folder, out).collect()}
-    assert again == first
+    for name, job in report.REPORTS:
+        got, want = store.read_published(spark, f"{out}/{name}"), job(spark, folder)
+        assert got.columns == want.columns and got.count() == first[name]
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), name
+    assert {r["report"]: r["n_rows"] for r in report.write_reports(spark, folder, out).collect()} == first
 
 
-def test_failed_replace_keeps_old_table(spark):
-    out = tempfile.mkdtemp(prefix="replace-")
-    path = f"{out}/t"
-    replace_table(spark.range(5), path)
-    bad = spark.range(3).selectExpr("id", "raise_error('made-up failure for the test') AS x")
-    try:
-        replace_table(bad, path)
-    except Exception:
-        pass
-    assert spark.read.parquet(path).count() == 5
-    replace_table(spark.range(2), path)
-    assert spark.read.parquet(path).count() == 2
+def test_stopped_publish_keeps_the_old_table(spark, monkeypatch):
+    path = f"{tempfile.mkdtemp(prefix='publish-')}/t"
+    with pytest.raises(FileNotFoundError):
+        store.read_published(spark, path)
+    store.publish_table(spark.range(5), path)
+    with pytest.raises(Exception, match="made-up failure"):  # stops while writing rows
+        store.publish_table(spark.range(3).selectExpr("id", "raise_error('made-up failure for the test') AS x"), path)
+    assert store.read_published(spark, path).count() == 5
+    with monkeypatch.context() as stopped:  # stops with all rows written, before the pointer is
+        stopped.setattr(store, "_jvm_fs", lambda *a: (_ for _ in ()).throw(OSError("made-up stop for the test")))
+        with pytest.raises(OSError):
+            store.publish_table(spark.range(3), path)
+    assert store.read_published(spark, path).count() == 5
+    store.publish_table(spark.range(2), path)
+    assert store.read_published(spark, path).count() == 2

@@ -11,24 +11,26 @@ from wardstat.operators import shapley
 from wardstat.plans import study
 
 
-def _node(prediction, weight, left=-1, right=-1, feature=-1, cut=()):
-    return {"prediction": prediction, "impurityStats": [weight], "leftChild": left, "rightChild": right,
-            "split": {"featureIndex": feature, "leftCategoriesOrThreshold": list(cut)}}
+def _leaf(value, weight):
+    return {"feature": -1, "value": value, "weight": weight}
+
+
+def _split(weight, feature, threshold):
+    return {"feature": feature, "threshold": threshold, "weight": weight}
 
 
 # Splits on feature 0, then 1, then 0 again, then 2.
-TREE = {0: _node(0, 10, 1, 2, 0, [5]), 1: _node(1.5, 4), 2: _node(0, 6, 3, 4, 1, [2]), 3: _node(-2, 1),
-        4: _node(0, 5, 5, 6, 0, [8]), 5: _node(0, 3, 7, 8, 2, [1]), 6: _node(4, 2), 7: _node(7, 1), 8: _node(-1, 2)}
+TREE = {1: _split(10, 0, 5), 2: _leaf(1.5, 4), 3: _split(6, 1, 2), 6: _leaf(-2, 1), 7: _split(5, 0, 8),
+        14: _split(3, 2, 1), 15: _leaf(4, 2), 28: _leaf(7, 1), 29: _leaf(-1, 2)}
 
 
-def _expected(x, known, at=0):
+def _expected(x, known, at=1):
     node = TREE[at]
-    if node["leftChild"] < 0:
-        return node["prediction"]
-    left, right, f = node["leftChild"], node["rightChild"], node["split"]["featureIndex"]
-    if f in known:
-        return _expected(x, known, left if x[f] <= node["split"]["leftCategoriesOrThreshold"][0] else right)
-    return sum(TREE[c]["impurityStats"][0] * _expected(x, known, c) for c in (left, right)) / node["impurityStats"][0]
+    if node["feature"] < 0:
+        return node["value"]
+    if node["feature"] in known:
+        return _expected(x, known, 2 * at if x[node["feature"]] <= node["threshold"] else 2 * at + 1)
+    return sum(TREE[c]["weight"] * _expected(x, known, c) for c in (2 * at, 2 * at + 1)) / node["weight"]
 
 
 @pytest.mark.parametrize("x", [(5, 0, 0), (6, 2, 1), (6, 3, 1), (8, 3, 2), (9, 3, 0)])

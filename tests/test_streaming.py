@@ -80,7 +80,7 @@ def test_stream_score_correction_replaces_score(spark):
     from wardstat.streaming.scoring import score_rows
     source = data_dir("sf0.01")
     modes, codes = model_input.modes(spark, source), model_input.codes(spark, source)
-    model = study.fitted_model(spark, source, "boosted")
+    model = study.fitted_models(spark, source)
     rows = spark.read.parquet(f"{source}/encounters.parquet").where(F.col("num_medications").isNotNull()).limit(20)
     first = rows.cache()
     # The correction: same encounters, a later extract time and more medications (made up for the test).
@@ -105,9 +105,9 @@ def test_stream_scores_keep_their_model(spark, monkeypatch):
     spark.read.parquet(f"{source}/readmissions.parquet").write.parquet(os.path.join(folder, "readmissions.parquet"))
     rows = spark.read.parquet(f"{source}/encounters.parquet")
     rows.where("encounter_id % 5 > 0").write.parquet(os.path.join(folder, "encounters.parquet"))
-    fitted = study.fitted_model(spark, source, "boosted")
+    fitted = study.fitted_models(spark, source)
     fits = []
-    monkeypatch.setattr(study, "fitted_model", lambda *a: fits.append(a) or fitted)
+    monkeypatch.setattr(study, "fitted_models", lambda *a: fits.append(a) or fitted)
     before = {r.encounter_id: r.score for r in stream_score_encounters(spark, folder).collect()}
     rows.where("encounter_id % 5 = 0").write.parquet(os.path.join(folder, "encounters.parquet"), mode="append")
     after = {r.encounter_id: r.score for r in stream_score_encounters(spark, folder).collect()}

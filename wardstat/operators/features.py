@@ -9,60 +9,69 @@ that adaptive execution broadcasts only when its measured size is small.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.operators.profiling import column_modes
+from wardstat.operators.ordered import sliced, with_earlier
+from wardstat.operators.profiling import column_modes, column_values
 
 log = logging.getLogger(__name__)
 
 
-def fit_modes(df: DataFrame, cols) -> DataFrame:
-    """Modes table ``(column_name, mode, n)``: most frequent value, ties to the smallest."""
-    return column_modes(df, cols)
+def fit_modes(df: DataFrame, cols, by=()) -> DataFrame:
+    """Modes table ``(by..., column_name, mode, n)``: most frequent value, ties to the smallest."""
+    return column_modes(df, cols, by)
 
 
 def impute_modes(df: DataFrame, modes: DataFrame) -> DataFrame:
-    """Fill nulls of each column named in ``modes`` with its mode."""
-    fill = {r["column_name"]: r["mode"] for r in modes.collect() if r["mode"] is not None}
-    return df.fillna(fill) if fill else df
-
-
-def fit_codes(df: DataFrame, cols) -> DataFrame:
-    """Codes table ``(column_name, value, code)``: distinct values coded 0..k-1 in code-point order."""
-    from pyspark.sql import Window
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
-    ])).alias("_p")).select("_p.*").where(F.col("value").isNotNull()).distinct()
-    order = Window.partitionBy("column_name").orderBy("value")
-    return long.select("column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("code"))
-
-
-def encode(df: DataFrame, codes: DataFrame, cols, suffix: str = "") -> DataFrame:
+    """Fill nulls of each column named in ``modes`` with its mode, that of the row's own ``source`` if modes have one."""
+    filled = {}
+    for r in modes.where(F.col("mode").isNotNull()).collect():  # one row per column, and training set
+        if "source" in modes.columns:
+            found = filled.get(r["column_name"], F.lit(None))
+            filled[r["column_name"]] = F.when(F.col("source") == r["source"], F.lit(r["mode"])).otherwise(found)
+        else:
+            filled[r["column_name"]] = F.lit(r["mode"])
+    return df.withColumns({c: F.coalesce(F.col(c), mode) for c, mode in filled.items()})
+
+
+def fit_codes(df: DataFrame, cols, by=()) -> DataFrame:
+    """Codes table ``(by..., column_name, value, code)``: distinct values coded 0..k-1 in code-point order."""
+    group = [*by, "column_name"]
+    placed = sliced(column_values(df, cols, by).distinct(), group, F.asc("value"))
+    return (with_earlier(placed, group, F.asc("value"), code=F.lit(1))
+            .select(*group, "value", F.col("code").cast("int").alias("code")))
+
+
+def encode(df: DataFrame, codes: DataFrame, cols, by=()) -> DataFrame:
     """Replace each column's values by their codes; values unseen when fitting get code k.
 
-    ``suffix`` keeps the text column and adds the code as ``<col><suffix>``.
     Nulls stay null.  Each column is a left join with its slice of the codes
-    table; k, the slice's size, is one number per column.
+    table; k, the slice's size, is one number per column and group of ``by``.
     """
-    sizes = {r["column_name"]: r["k"] for r in
-             codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("k")).collect()}
-    out = df
+    by = list(by)
+    sizes = codes.groupBy("column_name", *by).agg(F.count(F.lit(1)).alias("k")).collect()
     for c in cols:
-        if not sizes.get(c):
+        mine = [r for r in sizes if r["column_name"] == c]
+        if not mine:
             # Nothing was fitted: the column was missing everywhere.  A constant
             # code keeps the feature vector's shape and carries no signal.
             log.warning("column %s has no fitted codes (all values missing); coding it as 0", c)
-            out = out.withColumn(c + suffix, F.lit(0))
+            df = df.withColumn(c, F.lit(0))
             continue
+        unseen = F.lit(0)
+        for r in mine:
+            same = [F.col(b) == r[b] for b in by]
+            unseen = F.when(reduce(and_, same), F.lit(r["k"])).otherwise(unseen) if by else F.lit(r["k"])
         mapping = codes.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
-        out = out.join(mapping, F.col(c).cast("string") == F.col(f"_v_{c}"), "left")
-        code = (F.when(F.col(c).isNull(), F.lit(None))
-                .otherwise(F.coalesce(F.col(f"_c_{c}"), F.lit(int(sizes.get(c, 0))))))
-        out = out.withColumn(c + suffix, code.cast("int")).drop(f"_v_{c}", f"_c_{c}")
-    return out
+            *[F.col(b).alias(f"_{b}") for b in by], F.col("value").alias("_value"), F.col("code").alias("_code"))
+        same = [F.col(b) == F.col(f"_{b}") for b in by] + [F.col(c).cast("string") == F.col("_value")]
+        code = F.when(F.col(c).isNotNull(), F.coalesce("_code", unseen)).cast("int")
+        df = df.join(mapping, reduce(and_, same), "left").withColumn(c, code).drop(*mapping.columns)
+    return df
 
 
 def assemble(df: DataFrame, features, out: str = "features") -> DataFrame:

@@ -8,10 +8,11 @@ first and use range-split running sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.operators.cleaning import keep_best
+from wardstat.operators.ordered import sliced, with_earlier
 from wardstat.operators.running import running_sums
 from wardstat.spec import THRESHOLD_GRID
 
@@ -116,33 +117,31 @@ def approx_roc_auc(scored: DataFrame, by: str = "model", bins: int = 100_000,
     return out
 
 
-def roc_curve(scored: DataFrame, by: str = "model", ranges: int | None = None) -> DataFrame:
+def roc_curve(scored: DataFrame, by: str = "model") -> DataFrame:
     """ROC points per model with both classes, collinear intermediate points dropped.
 
     Thresholds are the distinct scores, descending; point 0 is the origin
     with a null threshold.  A point other than the first and last is dropped
     when the steps into and out of it are equal.
     """
-    counts = _score_counts(scored, by).withColumn("one", F.lit(1))
-    cum = running_sums(counts, by, "score", ["pos", "neg", "one"], ranges)
-    totals = counts.groupBy(by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                    F.count(F.lit(1)).alias("D")).where("P > 0 AND N > 0")
-    pts = (cum.join(F.broadcast(totals), by)
-           .select(by, "score", "pos", "neg", "P", "N", "D",
-                   (F.col("D") - F.col("cum_one") + 1).alias("k"),
-                   (F.col("P") - F.col("cum_pos") + F.col("pos")).alias("tp"),
-                   (F.col("N") - F.col("cum_neg") + F.col("neg")).alias("fp")))
-    nxt = pts.select(by, (F.col("k") - 1).alias("k"), F.col("pos").alias("_npos"), F.col("neg").alias("_nneg"))
-    flagged = pts.join(nxt, [by, "k"], "left")
-    keep = ((F.col("k") == 1) | (F.col("k") == F.col("D")) |
-            ~((F.col("pos") == F.col("_npos")) & (F.col("neg") == F.col("_nneg"))))
-    kept = flagged.where(keep).withColumn("one", F.lit(1))
-    numbered = running_sums(kept.select(by, "score", "tp", "fp", "P", "N", "one"), by, "score", ["one"], ranges)
-    n_kept = kept.groupBy(by).agg(F.count(F.lit(1)).alias("_K"))
-    points = (numbered.join(F.broadcast(n_kept), by)
-              .select(by, (F.col("_K") - F.col("cum_one") + 1).cast("int").alias("point"),
-                      F.col("score").alias("threshold"),
-                      (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr")))
+    down = F.desc("score")
+    placed = sliced(_score_counts(scored, by), [by], down)
+    step = F.struct("pos", "neg")
+    # The first step of the next slice follows the last one of this slice.
+    slices = placed.groupBy(by, "_slice").agg(F.max_by(step, "score").alias("_first"))
+    after = slices.select(by, "_slice", F.lead("_first").over(Window.partitionBy(by).orderBy("_slice")).alias("_after"))
+    totals = placed.groupBy(by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).where("P > 0 AND N > 0")
+    inside = Window.partitionBy(by, "_slice").orderBy(down)
+    # Both tables have one row per model, or per model and slice.
+    steps = (with_earlier(placed, [by], down, tp=F.col("pos"), fp=F.col("neg"))
+             .join(F.broadcast(after), [by, "_slice"]).join(F.broadcast(totals), by)
+             .withColumn("_next", F.coalesce(F.lead(step).over(inside), "_after"))
+             .withColumn("_kept", ((F.col("tp") + F.col("fp") == 0) | F.col("_next").isNull() | (F.col("_next") != step))
+                         .cast("long"))
+             .select(by, "score", "_slice", "_kept", ((F.col("fp") + F.col("neg")) / F.col("N")).alias("fpr"),
+                     ((F.col("tp") + F.col("pos")) / F.col("P")).alias("tpr")))
+    points = (with_earlier(steps, [by], down, point=F.col("_kept")).where("_kept = 1")
+              .select(by, (F.col("point") + 1).cast("int").alias("point"), F.col("score").alias("threshold"), "fpr", "tpr"))
     origin = totals.select(by, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                            F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(points)

@@ -1,116 +1,103 @@
-"""Model fitting and scoring with MLlib.
+"""The study's three models, fitted on one or many training sets in the same jobs.
 
-Inputs are tables with ``label``, a feature array column and, for weighted
-fits, a weight column.  Rows with a null feature are left out of fitting and
-scoring.  Fitted models are ordinary MLlib models, so they can be saved,
-loaded and applied to new rows by any Spark job.
+Training rows have ``source`` (the name of their training set), ``encounter_id``,
+``label`` and ``features``; rows with a null feature count for class weights and
+scaling but are left out of fitting and scoring.  All of these come from each
+set's own rows.  Fitted models are two small tables, ``trees`` and ``linear``.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (
-    GBTClassifier, LogisticRegression, RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import dataclasses
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from wardstat.operators.logistic import Linear, fit_linear, linear_scores
+from wardstat.operators.trees import Ensemble, fit_trees, tree_scores
 from wardstat.spec import StudySpec
 
-VECTOR = "_fv"
+MODEL_NAMES = ("logistic", "forest", "boosted")
 
 
-ROWS_PER_PARTITION = 250_000
+class Candidate(NamedTuple):
+    """One model to fit on every training set; ``depth`` replaces the depth of the settings."""
 
+    model: str
+    depth: int | None = None
 
-def stable_layout(df: DataFrame, key: str = "encounter_id") -> DataFrame:
-    """Rows hash-partitioned by ``key`` into a count set by the row count alone, sorted within.
+    def on(self, source) -> str:
+        return f"{self.model}/{self.depth or ''}/{source}"
 
-    MLlib samples rows per partition, so a fit depends on the layout of its
-    input; fixing the layout from the data itself makes a fit with the same
-    rows and seed give the same model in any session or cluster.
-    """
-    n = df.count()
-    parts = max(8, -(-n // ROWS_PER_PARTITION))
-    return df.repartition(parts, key).sortWithinPartitions(key)
 
+@dataclasses.dataclass(frozen=True)
+class Fitted:
+    """Fitted models, named by candidate and training set."""
 
-def complete_rows(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose feature array has no null element, with the array as an MLlib vector."""
-    return (df.where(F.forall(F.col(col), lambda x: x.isNotNull()))
-            .withColumn(VECTOR, array_to_vector(F.col(col))))
+    trees: DataFrame
+    linear: DataFrame
 
 
-def fit_logistic(train: DataFrame, spec: StudySpec = StudySpec(), features: str = "features_scaled",
-                 weight: str = "weight"):
-    """Weighted L2 logistic regression minimising ``0.5|b|^2 + C * sum_i w_i loss_i``.
+def complete_rows(df: DataFrame, col: str = "features") -> DataFrame:
+    """Rows whose feature array has no null element."""
+    return df.where(F.forall(F.col(col), lambda x: x.isNotNull()))
 
-    MLlib averages the loss over the total weight, so the penalty is
-    ``1 / (C * sum_w)`` on that scale; the intercept is not penalised.
-    """
-    rows = complete_rows(train, features)
-    sum_w = rows.agg(F.sum(weight)).collect()[0][0] or 1.0
-    lr = LogisticRegression(featuresCol=VECTOR, labelCol="label", weightCol=weight,
-                            regParam=1.0 / (spec.logistic_c * sum_w), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True,
-                            maxIter=spec.logistic_max_iter, tol=spec.logistic_tol)
-    return lr.fit(rows)
-
-
-def fit_forest(train: DataFrame, spec: StudySpec = StudySpec(), features: str = "features",
-               weight: str = "weight"):
-    """Class-weighted random forest: Gini, bootstrap, a fixed number of candidate features per split."""
-    rf = RandomForestClassifier(featuresCol=VECTOR, labelCol="label", weightCol=weight,
-                                numTrees=spec.forest_trees, maxDepth=spec.forest_depth,
-                                minInstancesPerNode=spec.forest_min_leaf, impurity="gini",
-                                featureSubsetStrategy=str(spec.forest_features_per_split),
-                                bootstrap=True, maxBins=spec.forest_max_bins, seed=spec.seed,
-                                cacheNodeIds=True, maxMemoryInMB=spec.forest_memory_mb)
-    return rf.fit(complete_rows(train, features))
-
-
-def positive_weighted(train: DataFrame, ratio: float | None, out: str = "_bw") -> DataFrame:
-    """Add ``out``: ``ratio`` for positive rows and 1 for negatives."""
-    r = 1.0 if ratio is None else float(ratio)
-    return train.withColumn(out, F.when(F.col("label") == 1, F.lit(r)).otherwise(F.lit(1.0)))
-
-
-def fit_boosted(train: DataFrame, ratio: float | None, spec: StudySpec = StudySpec(),
-                features: str = "features"):
-    """Gradient-boosted trees on log loss, positives weighted by ``ratio``.
-
-    Each round samples rows (``boost_row_fraction``) and, per split, features
-    (``boost_feature_fraction``).  Leaves need ``boost_min_leaf`` rows.
-    Lineage is checkpointed every ten rounds.
-    """
-    gbt = GBTClassifier(featuresCol=VECTOR, labelCol="label", weightCol="_bw",
-                        maxIter=spec.boost_rounds, maxDepth=spec.boost_depth, stepSize=spec.boost_rate,
-                        subsamplingRate=spec.boost_row_fraction,
-                        featureSubsetStrategy=str(spec.boost_feature_fraction),
-                        lossType="logistic", maxBins=spec.boost_max_bins, seed=spec.seed,
-                        minInstancesPerNode=spec.boost_min_leaf,
-                        cacheNodeIds=True, checkpointInterval=10)
-    return gbt.fit(complete_rows(positive_weighted(train, ratio), features))
+
+def fit(rows: DataFrame, candidates, spec: StudySpec = StudySpec()) -> Fitted:
+    """Fit every candidate on every training set that holds both labels."""
+    rows = rows.select("source", F.col("encounter_id").alias("key"), "label", "features").persist()
+    width = len(spec.features)
+    scale = [stat for j in range(width) for stat in (
+        F.avg(F.col("features")[j]).alias(f"m{j}"), F.stddev_pop(F.col("features")[j]).alias(f"s{j}"))]
+    sets = rows.groupBy("source").agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1"), *scale)
+    linear, trees = {}, {}
+    for r in sets.where("n0 > 0 AND n1 > 0").collect():  # one row per training set
+        source, n = r["source"], r["n0"] + r["n1"]
+        balanced = n / (2 * r["n0"]), n / (2 * r["n1"])
+        for one in candidates:
+            if one.model == "logistic":
+                linear[one.on(source)] = Linear(source, balanced, [r[f"m{j}"] for j in range(width)],
+                                                [r[f"s{j}"] or 1.0 for j in range(width)])
+            elif one.model == "forest":
+                trees[one.on(source)] = Ensemble(
+                    source, False, spec.forest_trees, one.depth or spec.forest_depth, spec.forest_features_per_split,
+                    balanced, spec.forest_min_leaf, seed=spec.seed)
+            else:
+                trees[one.on(source)] = Ensemble(
+                    source, True, spec.boost_rounds, one.depth or spec.boost_depth, int(spec.boost_feature_fraction * width),
+                    (1.0, r["n0"] / r["n1"]), spec.boost_min_curvature, spec.boost_rate, spec.boost_row_fraction,
+                    spec.boost_penalty, spec.seed)
+    complete = complete_rows(rows)
+    fitted = Fitted(fit_trees(complete, trees, spec.local_rows), fit_linear(complete, linear, spec.logistic_c))
+    rows.unpersist()
+    return fitted
 
 
-def score(model, df: DataFrame, features: str, keep=("encounter_id", "label")) -> DataFrame:
-    """``keep`` columns plus ``score``, the model's probability of label 1."""
-    out = model.transform(complete_rows(df, features))
-    return out.select(*keep, vector_to_array(F.col("probability"))[1].alias("score"))
+def score(fitted: Fitted, rows: DataFrame, candidate: Candidate, keep=("encounter_id", "label")) -> DataFrame:
+    """``keep`` columns and ``score``, the chance of label 1 under the model fitted on the set that ``source`` names."""
+    name = F.concat(F.lit(candidate.on("")), F.col("source"))
+    rows = complete_rows(rows).withColumn("model", name)
+    if candidate.model == "logistic":
+        return linear_scores(rows, fitted.linear, keep).drop("model")
+    return tree_scores(rows, fitted.trees, candidate.model == "boosted", keep).drop("model")
 
 
-def coefficients(model, names) -> list[tuple[str, float]]:
-    """``(term, coefficient)`` pairs of a fitted logistic regression, intercept last."""
-    coef = model.coefficients.toArray().tolist()
-    return list(zip(names, coef)) + [("intercept", float(model.intercept))]
+def importances(trees: DataFrame, names) -> list[tuple[str, float]]:
+    """``(feature, share)`` pairs of one ensemble: each feature's part of the gain of all its splits."""
+    gains = dict(trees.where("feature >= 0").groupBy("feature").agg(F.sum("gain")).collect())
+    total = sum(gains.values())
+    return [(name, gains.get(j, 0.0) / total if total else 0.0) for j, name in enumerate(names)]
 
 
-def importances(model, names) -> list[tuple[str, float]]:
-    """``(feature, importance)`` pairs of a tree ensemble, normalised to sum to 1."""
-    values = model.featureImportances.toArray().tolist()
-    total = sum(values)
-    return [(n, (v / total) if total > 0 else 0.0) for n, v in zip(names, values)]
+def mean_importances(trees: DataFrame, names) -> list[tuple[str, float]]:
+    """``(feature, share)`` pairs of a forest: the mean of each tree's shares, over the trees that split."""
+    by_tree = trees.where("feature >= 0").groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
+    total = by_tree.groupBy("tree").agg(F.sum("gain").alias("total"))
+    shares = dict(by_tree.join(total, "tree").groupBy("feature").agg(F.sum(F.col("gain") / F.col("total"))).collect())
+    n = sum(shares.values())
+    return [(name, shares.get(j, 0.0) / n if n else 0.0) for j, name in enumerate(names)]
 
 
 def pairs_frame(spark, pairs, names=("feature", "importance")) -> DataFrame:
@@ -132,5 +119,5 @@ def logistic_gradient(df: DataFrame, beta, b0: float, c: float = 1.0, features:
     t = F.when(F.col("label") == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
     common = F.col(weight) * (-t) / (1.0 + F.exp(t * margin))
     sums = rows.agg(*[F.sum(common * F.col(features)[j]).alias(f"g{j}") for j in range(len(beta))],
-                    F.sum(common).alias("g0")).collect()[0]
-    return [float(beta[j]) + c * (sums[f"g{j}"] or 0.0) for j in range(len(beta))] + [c * (sums["g0"] or 0.0)]
+                    F.sum(common).alias("intercept")).collect()[0]
+    return [float(beta[j]) + c * (sums[f"g{j}"] or 0.0) for j in range(len(beta))] + [c * (sums["intercept"] or 0.0)]

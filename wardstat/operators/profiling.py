@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.operators.ordered import sliced, with_earlier
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -95,11 +97,32 @@ def histogram_by_class(df: DataFrame, col: str, label: str = "readmitted", bins:
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
+def exact_quantiles(vals: DataFrame, by: str, value: str, shares) -> DataFrame:
+    """``by`` and ``_q``, the linearly interpolated quantiles of ``value`` in each group.
+
+    Values are counted, and the ranks sought are looked up along the running
+    count, so no task holds all distinct values of a group.
+    """
+    up = F.asc(value)
+    counts = sliced(vals.groupBy(by, value).agg(F.count(F.lit(1)).alias("_n")), [by], up)
+    total = counts.groupBy(by).agg((F.sum("_n") - 1).alias("_last"))
+    places = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * F.col("_last")).alias("at")) for i, p in enumerate(shares)])
+    sought = total.select(by, F.inline(places)).select(
+        by, "i", "at", F.explode(F.array_distinct(F.array(F.floor("at"), F.ceil("at")))).alias("rank"))
+    # One row per group and share, or two.
+    found = (with_earlier(counts, [by], up, _before=F.col("_n")).withColumnRenamed(by, "_by")
+             .join(F.broadcast(sought), F.col(by).eqNullSafe(F.col("_by"))
+                   & F.col("rank").between(F.col("_before"), F.col("_before") + F.col("_n") - 1)))
+    part = F.when(F.col("at") == F.col("rank"), F.lit(1.0)).otherwise(1 - F.abs(F.col("at") - F.col("rank")))
+    return (found.groupBy(by, "i").agg(F.sum(part * F.col(value)).alias("_v"))
+            .groupBy(by).agg(F.sort_array(F.collect_list(F.struct("i", "_v")))["_v"].alias("_q")))
+
+
 def box_stats(df: DataFrame, col: str, by: str = "readmitted") -> DataFrame:
     """Quartiles (linear interpolation), whiskers at 1.5 IQR and the outlier count per group."""
     x = F.col(col).cast("double")
     vals = df.select(F.col(by), x.alias("_x")).where(F.col("_x").isNotNull())
-    q = (vals.groupBy(by).agg(F.percentile("_x", list(QUARTILES)).alias("_q"))
+    q = (exact_quantiles(vals, by, "_x", QUARTILES)
          .select(by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
     # A value lies below the low whisker exactly when it lies below the low
     # fence (and likewise above), so one pass gives whiskers and outliers.
@@ -165,19 +188,24 @@ def correlation_long(df: DataFrame, cols) -> DataFrame:
     return stats.select(F.inline(rows))
 
 
-def column_modes(df: DataFrame, cols) -> DataFrame:
-    """Most frequent non-null value of each column; ties to the smallest value.
+def column_values(df: DataFrame, cols, by=()) -> DataFrame:
+    """``column_name`` and ``value`` of every non-null cell of ``cols``, with the columns ``by``."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+    return df.select(*by, F.inline(cells)).where(F.col("value").isNotNull())
+
 
-    An all-null column gives a null mode and count 0.
+def column_modes(df: DataFrame, cols, by=()) -> DataFrame:
+    """Most frequent non-null value of each column, within each group of ``by``; ties to the smallest value.
+
+    Without groups, an all-null column gives a null mode and count 0.
     """
-    cols = list(cols)
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
-    ])).alias("_p")).select("_p.*").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    best = (counts.groupBy("column_name")
+    cols, by = list(cols), list(by)
+    counts = column_values(df, cols, by).groupBy(*by, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    best = (counts.groupBy(*by, "column_name")
             .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("_b"))
-            .select("column_name", F.col("_b.value").alias("mode"), (-F.col("_b.neg_n")).alias("n")))
+            .select(*by, "column_name", F.col("_b.value").alias("mode"), (-F.col("_b.neg_n")).alias("n")))
+    if by:
+        return best
     names = df.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
     return (names.join(F.broadcast(best), "column_name", "left")

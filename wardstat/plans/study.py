@@ -1,108 +1,81 @@
-"""Training, scoring, cross-validation, evaluation and threshold jobs.
+"""Training, scoring, cross-validation, tuning, evaluation and threshold jobs.
 
 The three models (class-weighted logistic regression on scaled features, a
 class-weighted random forest and positive-weighted boosted trees) are fitted
-on the training split of the model input.  Each fitted model is saved under a
-fingerprint of its inputs and settings and reused by every later job over
-the same inputs, so scoring, importances and evaluation never refit.
+together on the training split of the model input.  Fitted models are tables,
+stored under a fingerprint of their inputs and settings and reused by every
+later job over the same inputs, so scoring, importances and evaluation never
+refit.  Folds and candidates are training sets of one more such fit.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import logging
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import (
-    GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel,
-)
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from wardstat.operators import features as feat
 from wardstat.operators import metrics, models, shapley
+from wardstat.operators.models import MODEL_NAMES, Candidate, Fitted
 from wardstat.plans.model_input import model_input
 from wardstat.plans.profile import profile_cohort
 from wardstat.sources import store
 from wardstat.sources.tables import ENCOUNTERS, READMISSIONS, table_path
 from wardstat.spec import FEATURE_COLUMNS, StudySpec
 
-log = logging.getLogger(__name__)
-
 SPEC = StudySpec()
-MODEL_NAMES = ("logistic", "forest", "boosted")
-_LOADERS = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel,
-            "boosted": GBTClassificationModel}
-FEATURES_OF = {"logistic": "features_scaled", "forest": "features", "boosted": "features"}
+ALL_TRAIN = "all"
+#: Tree depths among which tuning chooses.
+CANDIDATES = (Candidate("forest", 5), Candidate("forest", 10), Candidate("boosted", 3), Candidate("boosted", 6))
 
 
 def input_key(spark: SparkSession, data_dir: str, step: str, spec: StudySpec) -> str:
     paths = [table_path(data_dir, ENCOUNTERS), table_path(data_dir, READMISSIONS)]
     settings = {k: v for k, v in dataclasses.asdict(spec).items() if k != "extra"}
-    return store.input_fingerprint(spark, paths, {"step": step, "version": 2, **settings})
-
+    return store.input_fingerprint(spark, paths, {"step": step, "version": 4, **settings})
 
-def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_input(spark, data_dir).where(F.col("split") == "train")
 
+def split_rows(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """Rows of the model input's ``train`` or ``test`` split, as one set."""
+    return model_input(spark, data_dir).where(F.col("split") == split).withColumn("source", F.lit(ALL_TRAIN))
 
-def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_input(spark, data_dir).where(F.col("split") == "test")
 
+def stored_fit(spark: SparkSession, name: str, key: str, fit) -> Fitted:
+    """The tables of the models that ``fit`` returns, written once under ``key``."""
+    parts = {part: store.stored_path(spark, "tables", f"{name}_{part}", key) for part in ("trees", "linear")}
+    if not all(store.path_exists(spark, f"{path}/_SUCCESS") for path in parts.values()):
+        found = fit()
+        for part in parts:
+            store.materialize(spark, f"{name}_{part}", key, lambda: getattr(found, part))
+    return Fitted(*[spark.read.parquet(parts[part]) for part in ("trees", "linear")])
 
-def _train_ratio(train: DataFrame):
-    return feat.positive_weight(train, "label").collect()[0]["ratio"]
 
+def fitted_models(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC) -> Fitted:
+    """The three models fitted on the training split: read if stored, else fitted and stored."""
+    return stored_fit(spark, "model", input_key(spark, data_dir, "models", spec), lambda: models.fit(
+        split_rows(spark, data_dir, "train"), [Candidate(name) for name in MODEL_NAMES], spec))
 
-def fit_named(name: str, train: DataFrame, spec: StudySpec):
-    if name == "logistic":
-        return models.fit_logistic(train, spec, "features_scaled", "weight")
-    if name == "forest":
-        return models.fit_forest(train, spec, "features", "weight")
-    return models.fit_boosted(train, _train_ratio(train), spec, "features")
 
+def fitted_trees(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The trees of the forest or of the boosted model."""
+    return fitted_models(spark, data_dir).trees.where(F.col("model") == Candidate(name).on(ALL_TRAIN))
 
-def model_path(spark: SparkSession, data_dir: str, name: str, spec: StudySpec = SPEC) -> str:
-    """Where the fitted ``name`` model for these inputs is stored."""
-    return store.stored_path(spark, "models", name, input_key(spark, data_dir, f"model:{name}", spec))
 
-
-def fitted_model(spark: SparkSession, data_dir: str, name: str, spec: StudySpec = SPEC):
-    """The fitted ``name`` model for these inputs: loaded if stored, else fitted and stored."""
-    path = model_path(spark, data_dir, name, spec)
-    if store.path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        return _LOADERS[name].load(path)
-    train = models.stable_layout(train_rows(spark, data_dir)).persist()
-    try:
-        model = fit_named(name, train, spec)
-    finally:
-        train.unpersist()
-    staging = f"{path}.{uuid.uuid4().hex[:12]}.staging"
-    model.write().save(staging)
-    if not store.rename(spark, staging, path):
-        store._delete(spark, staging)
-    return model
+def scored_by(fitted: Fitted, rows: DataFrame, candidates, keep) -> DataFrame:
+    """Scores of every candidate over ``rows``, one below the other, with its ``model`` and ``max_depth``."""
+    out = None
+    for one in candidates:
+        part = models.score(fitted, rows, one, keep).select(
+            F.lit(one.model).alias("model"), F.lit(one.depth).cast("int").alias("max_depth"), *keep, "score")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def scored_test(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC) -> DataFrame:
     """Held-out scores of all three models, written once per input version."""
     def build():
-        # The three fits are independent; run them as concurrent Spark jobs so
-        # the boosting rounds' small jobs and the forest share the cores.  The
-        # model input they share is written first, once.
-        model_input(spark, data_dir)
-        with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
-            fitted = dict(zip(MODEL_NAMES, pool.map(lambda n: fitted_model(spark, data_dir, n, spec), MODEL_NAMES)))
-        parts = []
-        for name in MODEL_NAMES:
-            parts.append(models.score(fitted[name], test_rows(spark, data_dir), FEATURES_OF[name])
-                         .select(F.lit(name).alias("model"), "encounter_id", "label", "score"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return scored_by(fitted_models(spark, data_dir, spec), split_rows(spark, data_dir, "test"),
+                         [Candidate(name) for name in MODEL_NAMES], ["encounter_id", "label"]).drop("max_depth")
     return store.materialize(spark, "scored_test", input_key(spark, data_dir, "scored_test", spec), build)
 
 
@@ -110,9 +83,8 @@ def scored_test(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC) -> D
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and intercept of the weighted L2 logistic regression (C = 1)."""
-    model = fitted_model(spark, data_dir, "logistic")
-    schema = StructType([StructField("term", StringType()), StructField("coefficient", DoubleType())])
-    return spark.createDataFrame(models.coefficients(model, FEATURE_COLUMNS), schema)
+    names = F.array(*[F.lit(name) for name in (*FEATURE_COLUMNS, "intercept")])
+    return fitted_models(spark, data_dir).linear.orderBy("place").select(names[F.col("place")].alias("term"), "coefficient")
 
 
 def _model_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -135,13 +107,13 @@ def score_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean decrease in Gini impurity per feature of the forest, summing to 1."""
-    return models.pairs_frame(spark, models.importances(fitted_model(spark, data_dir, "forest"), FEATURE_COLUMNS))
+    """Each feature's share of the decrease in Gini impurity, averaged over the forest's trees."""
+    return models.pairs_frame(spark, models.mean_importances(fitted_trees(spark, data_dir, "forest"), FEATURE_COLUMNS))
 
 
 def boosted_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gain-based importance per feature of the boosted model, summing to 1."""
-    return models.pairs_frame(spark, models.importances(fitted_model(spark, data_dir, "boosted"), FEATURE_COLUMNS))
+    """Each feature's share of the gain of all splits of the boosted model."""
+    return models.pairs_frame(spark, models.importances(fitted_trees(spark, data_dir, "boosted"), FEATURE_COLUMNS))
 
 
 def ranked(importances: DataFrame) -> DataFrame:
@@ -165,58 +137,48 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An encounter's contributions, with the common ``base``, sum to its log-odds.
     """
-    model = fitted_model(spark, data_dir, "boosted")
-    nodes = spark.read.parquet(f"{model_path(spark, data_dir, 'boosted')}/data")
-    leaves = shapley.boosted_leaves(nodes, model.treeWeights)
-    return shapley.explain(test_rows(spark, data_dir), leaves, FEATURE_COLUMNS)
-
-
-def _fold_auc(spark: SparkSession, train: DataFrame, name: str, fold: int, spec: StudySpec):
-    fit_rows = train.where(F.col("fold") != fold)
-    held = train.where(F.col("fold") == fold)
-    counts = {r["label"]: r["n"] for r in fit_rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    weight = F.lit(None).cast("double")
-    for c, n in counts.items():
-        weight = F.when(F.col("label") == c, F.lit(total / (2.0 * n))).otherwise(weight)
-    fit_rows = fit_rows.withColumn("weight", weight)
-    if name == "logistic":
-        means, devs = feat.fit_scaler(fit_rows, "features", len(FEATURE_COLUMNS))
-        fit_rows = feat.scale(fit_rows, means, devs)
-        held = feat.scale(held, means, devs)
-    model = fit_named(name, fit_rows, spec)
-    scores = models.score(model, held, FEATURES_OF[name]).withColumn("model", F.lit(name))
-    row = metrics.roc_auc(scores, "model").collect()
-    return name, fold, (row[0]["auc"] if row else None)
-
-
-def cross_validation_scores(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC,
-                            parallelism: int = 5) -> DataFrame:
-    """Fold AUC of every model: refit on the other folds' training rows, scored on the fold.
-
-    Weights, the positive ratio and scaling are recomputed from each fit's
-    own rows.  The fits are independent Spark jobs submitted from a few
-    driver threads, so small folds keep the cluster busy.
+    leaves = shapley.boosted_leaves(fitted_trees(spark, data_dir, "boosted"))
+    return shapley.explain(split_rows(spark, data_dir, "test"), leaves, FEATURE_COLUMNS)
+
+
+def fold_scores(spark: SparkSession, data_dir: str, candidates, spec: StudySpec = SPEC) -> DataFrame:
+    """AUC of every candidate on each fold, fitted on the other folds' training rows.
+
+    All fits run side by side, each fold's training rows being one training set.
     """
-    def build():
-        # Laid out by key once; each fold's rows are a filter of that layout,
-        # so every refit is deterministic without a shuffle of its own.
-        train = models.stable_layout(train_rows(spark, data_dir)).persist()
-        tasks = [(name, k) for name in ("boosted", "forest", "logistic") for k in range(spec.folds)]
-        try:
-            with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                results = list(pool.map(lambda t: _fold_auc(spark, train, t[0], t[1], spec), tasks))
-        finally:
-            train.unpersist()
-        schema = StructType([StructField("model", StringType()), StructField("fold", IntegerType()),
-                             StructField("auc", DoubleType())])
-        return spark.createDataFrame(results, schema)
-    return store.materialize(spark, "cv_scores", input_key(spark, data_dir, "cv:shared-layout", spec), build)
+    train = split_rows(spark, data_dir, "train")
+    others = F.array_remove(F.array(*[F.lit(str(k)) for k in range(spec.folds)]), F.col("fold").cast("string"))
+    fitted = models.fit(train.withColumn("source", F.explode(others)), candidates, spec)
+    held = train.withColumn("source", F.col("fold").cast("string"))
+    scores = scored_by(fitted, held, candidates, ["encounter_id", "label", "fold"])
+    names = scores.withColumn("model", F.struct("model", "max_depth", "fold"))
+    return metrics.roc_auc(names, "model").select("model.*", "auc")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated AUC of each model on the training split (15 refits)."""
-    return cross_validation_scores(spark, data_dir)
+    return store.materialize(spark, "cv_scores", input_key(spark, data_dir, "folds", SPEC), lambda: fold_scores(
+        spark, data_dir, [Candidate(name) for name in MODEL_NAMES]).select("model", "fold", "auc"))
+
+
+def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fold AUC of each tree depth, and the held-out AUC of each model's best one.
+
+    Depths are chosen on folds of the training split alone; ties go to the lower one.
+    """
+    def build():
+        means = (fold_scores(spark, data_dir, CANDIDATES).groupBy("model", "max_depth")
+                 .agg(F.avg("auc").alias("mean_auc")))
+        order = Window.partitionBy("model").orderBy(F.desc_nulls_last("mean_auc"), "max_depth")  # a few rows
+        rows = means.withColumn("best", F.row_number().over(order) == 1).collect()
+        best = [Candidate(r["model"], r["max_depth"]) for r in rows if r["best"]]
+        fitted = models.fit(split_rows(spark, data_dir, "train"), best)
+        held = scored_by(fitted, split_rows(spark, data_dir, "test"), best, ["encounter_id", "label"])
+        tested = metrics.roc_auc(held).withColumnRenamed("auc", "test_auc")
+        return (spark.createDataFrame(rows, "model string, max_depth int, mean_auc double, best boolean")
+                .join(tested.withColumn("best", F.lit(True)), ["model", "best"], "left")
+                .select("model", "max_depth", "mean_auc", "best", "test_auc"))
+    return store.materialize(spark, "tuning", input_key(spark, data_dir, "tuning", SPEC), build)
 
 
 def summarize_folds(fold_scores: DataFrame) -> DataFrame:

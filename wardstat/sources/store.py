@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: The file in a published table's folder that names its current version.
+POINTER = "CURRENT"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -77,52 +79,66 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this run made."""
     fs, hpath = _jvm_fs(spark, path)
     fs.delete(hpath, True)
 
 
+def written(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` as a table of its own in the work folder, read back, and its path, for the caller to ``delete``.
+
+    What follows starts from the written table, so a lost executor never sends
+    the job back to the input.
+    """
+    path = f"{work_dir(df.sparkSession)}/scratch/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def _mkdirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _jvm_fs(spark, path)
     fs.mkdirs(hpath)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> str:
-    """Write ``df`` to ``path``, replacing what was there as one step.
+def published_path(spark: SparkSession, path: str) -> str | None:
+    """The folder of the version of table ``path`` that readers should see, or None before the first one."""
+    pointer = f"{path.rstrip('/')}/{POINTER}"
+    if not path_exists(spark, pointer):
+        return None
+    return f"{path.rstrip('/')}/{spark.read.text(pointer, wholetext=True).first()[0]}"
+
 
-    The rows go to a staging folder beside ``path``; only after the write
-    succeeded is the old table moved aside and the staged one renamed into
-    place.  A failed write leaves the old table untouched and removes its
-    own staging folder.  On HDFS the final rename is atomic; on object stores
-    it is a copy, so readers there should go through a table format.
+def publish_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as the new version of table ``path`` and return it as read back.
+
+    Each version is a folder of its own; one small file names the current one
+    and is replaced in a single rename once all rows are written.  A writer that
+    stops at any step leaves the earlier version current and readable.  Earlier
+    versions stay for readers that still use them; how long is up to the
+    storage's retention policy.
     """
-    spark = df.sparkSession
-    parent, _, name = path.rstrip("/").rpartition("/")
-    token = uuid.uuid4().hex[:12]
-    staging = f"{parent}/.{name}.{token}.staging"
-    retired = f"{parent}/.{name}.{token}.retired"
-    _mkdirs(spark, parent)
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.save(staging)
-    except Exception:
-        if path_exists(spark, staging):
-            _delete(spark, staging)
-        raise
-    had_old = path_exists(spark, path)
-    if had_old and not rename(spark, path, retired):
-        _delete(spark, staging)
-        raise RuntimeError(f"could not move aside {path}")
-    if not rename(spark, staging, path):
-        if had_old:
-            rename(spark, retired, path)
-        _delete(spark, staging)
-        raise RuntimeError(f"could not publish {path}")
-    if had_old:
-        _delete(spark, retired)
-    return path
+    spark, path = df.sparkSession, path.rstrip("/")
+    version = f"_version-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(f"{path}/{version}")
+    fs, draft = _jvm_fs(spark, f"{path}/{version}.{POINTER}")
+    out = fs.create(draft, False)
+    out.write(bytearray(version.encode()))
+    out.close()
+    jvm = spark.sparkContext._jvm
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(draft), jvm.org.apache.hadoop.fs.Path(f"{path}/{POINTER}"), options)
+    return spark.read.format(fmt).load(f"{path}/{version}")
+
+
+def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The current version of a table written by :func:`publish_table`."""
+    current = published_path(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no version of {path} has been published")
+    return spark.read.format(fmt).load(current)
 
 
 def materialize(spark: SparkSession, name: str, fingerprint: str, build, fmt: str = "parquet") -> DataFrame:
@@ -142,11 +158,11 @@ def materialize(spark: SparkSession, name: str, fingerprint: str, build, fmt: st
             df.write.mode("errorifexists").format(fmt).save(staging)
         except Exception:
             if path_exists(spark, staging):
-                _delete(spark, staging)
+                delete(spark, staging)
             raise
         if not rename(spark, staging, path):
             # Another run published the same table first; its copy is identical.
-            _delete(spark, staging)
+            delete(spark, staging)
     return spark.read.format(fmt).load(path)
 
 

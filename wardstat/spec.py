@@ -61,29 +61,24 @@ class StudySpec:
     seed: int = 42
     test_fraction: float = 0.2
     folds: int = 5
-    # Logistic regression: inverse L2 strength C, iteration cap, tolerance.
+    # Logistic regression: inverse L2 strength C.
     logistic_c: float = 1.0
-    logistic_max_iter: int = 1000
-    logistic_tol: float = 1e-10
     # Random forest.
     forest_trees: int = 200
     forest_depth: int = 10
     forest_min_leaf: int = 10
     forest_features_per_split: int = 4
-    forest_max_bins: int = 128
-    # Memory for the node statistics of one pass; more nodes per pass, fewer passes.
-    forest_memory_mb: int = 1024
     # Gradient-boosted trees.
     boost_rounds: int = 300
-    boost_depth: int = 2
+    boost_depth: int = 6
     boost_rate: float = 0.05
     boost_row_fraction: float = 0.8
     boost_feature_fraction: float = 0.8
-    boost_max_bins: int = 128
-    # MLlib boosting takes first-order leaf steps with no leaf penalty.  Shallow
-    # trees with well-filled leaves keep 300 rounds from overfitting while every
-    # round still grows a tree; depth and leaf size were chosen by
-    # cross-validated AUC on the training split.
-    boost_min_leaf: int = 50
+    # Leaves of boosted trees: L2 penalty on their values, and least sum of curvature in each.
+    # Chosen by cross-validated AUC on a small training split; smaller values overfit there.
+    boost_penalty: float = 200.0
+    boost_min_curvature: float = 100.0
+    # Largest training set, in rows, whose trees grow in one task.
+    local_rows: int = 1_000_000
     thresholds: tuple[float, ...] = THRESHOLD_GRID
     extra: dict = field(default_factory=dict)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType, LongType
@@ -29,29 +28,32 @@ SCORE_SCHEMA = StructType([StructField("encounter_id", LongType()), StructField(
                            StructField("score", DoubleType())])
 
 
-def score_rows(rows: DataFrame, modes: DataFrame, codes: DataFrame, model) -> DataFrame:
+def score_rows(rows: DataFrame, modes: DataFrame, codes: DataFrame, model: models.Fitted) -> DataFrame:
     """``(encounter_id, extracted_at, score)`` for encounter rows; null score when a feature is null."""
     cleaned = null_sentinels(rows).withColumn("age_numeric", bin_midpoint(F.col("age")))
     imputed = feat.impute_modes(cleaned, modes)
     encoded = feat.encode(imputed, codes, CATEGORICAL_FEATURES)
     assembled = feat.assemble(encoded, FEATURE_COLUMNS).select("encounter_id", "extracted_at", "features")
-    scored = models.score(model, assembled, "features", keep=("encounter_id", "extracted_at"))
+    scored = models.score(model, assembled.withColumn("source", F.lit("all")), models.Candidate("boosted"),
+                          keep=("encounter_id", "extracted_at"))
     incomplete = (assembled.where(~F.forall(F.col("features"), lambda x: x.isNotNull()))
                   .select("encounter_id", "extracted_at", F.lit(None).cast("double").alias("score")))
     return scored.unionByName(incomplete)
 
 
-def published_model(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, DataFrame, GBTClassificationModel]:
+def published_model(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, DataFrame, models.Fitted]:
     """Modes, codes and boosted model stored together under ``path``; fitted and published there if absent."""
     if not path_exists(spark, path):
         from wardstat.plans import model_input, study
         staging = f"{path}.{uuid.uuid4().hex[:12]}.staging"
         model_input.modes(spark, data_dir).write.parquet(f"{staging}/modes")
         model_input.codes(spark, data_dir).write.parquet(f"{staging}/codes")
-        study.fitted_model(spark, data_dir, "boosted").write().save(f"{staging}/model")
+        fitted = study.fitted_models(spark, data_dir)
+        fitted.trees.write.parquet(f"{staging}/trees")
+        fitted.linear.write.parquet(f"{staging}/linear")
         rename(spark, staging, path)
     return (spark.read.parquet(f"{path}/modes"), spark.read.parquet(f"{path}/codes"),
-            GBTClassificationModel.load(f"{path}/model"))
+            models.Fitted(spark.read.parquet(f"{path}/trees"), spark.read.parquet(f"{path}/linear")))
 
 
 def stream_score_encounters(spark: SparkSession, data_dir: str, max_files_per_batch: int | None = None,
