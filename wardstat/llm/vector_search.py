@@ -147,12 +147,13 @@ def at_root(points: DataFrame, queries: DataFrame, n_points: int, n_queries: int
 
     of_queries, of_points = (max(1, math.ceil(n / BLOCK_ROWS)) for n in (n_queries, n_points))
     asking = queries.select("rep", "vector", place(of_queries).alias("a"), every(of_points).alias("b"))
-    asked = points.select("rep", "vector", every(of_queries).alias("a"), place(of_points).alias("b"))
+    # Both sides may come from one table; new names tell their columns apart.
+    asked = points.select(F.col("rep").alias("id"), F.col("vector").alias("x"), every(of_queries).alias("a"), place(of_points).alias("b"))
 
     def compare(left, right):
         if not len(left) or not len(right):  # a hash gave this block nothing on one side
             return types.empty_table()
-        ids, x, out = right["rep"].to_numpy(), matrix(right["vector"]), []
+        ids, x, out = right["id"].to_numpy(), matrix(right["x"]), []
         step = max(1, CELLS // len(ids))
         for start in range(0, len(left), step):
             some = left.slice(start, step)
