@@ -1,8 +1,10 @@
 """Line dedup against a plain computation."""
 
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 from sqlcheck import data_dir
 
 from wardstat.llm import line_dedup
@@ -80,3 +82,13 @@ def test_extra_columns_stay(spark):
     df = spark.createDataFrame([(1, "a\nb\nc", "s", 5)], "doc_id long, text string, source string, n_lines int")
     assert line_dedup.remove_repeated_lines(df).columns == ["doc_id", "text", "source", "n_lines", "n_removed"]
     assert line_dedup.remove_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_filter_on_long_texts_is_quick(spark):
+    """A filter on the text must not repeat the work for every sentence of a long document."""
+    text = " ".join(f"Sentence {i} says thing {i * 7}." for i in range(2000))
+    docs = spark.createDataFrame([(i, text if i < 2 else text[::-1]) for i in range(4)], "doc_id long, text string")
+    start = time.monotonic()
+    left = line_dedup.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    assert left.count() == 3
+    assert time.monotonic() - start < 30

@@ -82,7 +82,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
             .withColumn("n_lines", F.greatest("n_lines", F.lit(0)).cast("long"))
             .withColumn("_left", F.when(F.col("_starts").isNotNull(), F.transform(
                 F.array_except(F.expr("sequence(0, size(_lines) - 1)"), covered), lambda i: F.get("_lines", i))))
-            .withColumn(text, F.when(F.col("_left").isNull(), F.col(text))
+            # A row's number keeps filters on the text above it: pushed into it, they would repeat it for every line.
+            .withColumn(text, F.when(F.col("_left").isNull() | (F.monotonically_increasing_id() < 0), F.col(text))
                         .otherwise(F.array_join(F.transform("_left", with_separator), "")))
             .withColumn("n_removed", F.when(F.col("_left").isNull(), F.lit(0))
                         .otherwise(F.col("n_lines") - F.size("_left")).cast("long"))

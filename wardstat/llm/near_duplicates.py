@@ -43,6 +43,8 @@ SKETCH = 64
 #: How far the estimate may fall below the similarity it stands for.
 SLACK = 0.1
 COLUMNS = 4096
+#: Width of a band of set sizes, in factors of 1 / similarity.
+BAND = 4
 
 
 def n_lists(similarity: float) -> int:
@@ -109,10 +111,13 @@ def estimated_similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
 def clusters(sketches: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component``: sketches that may have a similar one, with their cluster."""
     lowest = 2 * similarity - 1 - SLACK
-    # Similar sets differ in size by a factor of 1 / similarity at most, so two of them share one of their two bands.
-    band = F.floor(F.log("n_shingles") / (-math.log(similarity) * 1.0001))
+    # Similar sets differ in size by a factor of 1 / similarity at most.  A band spans four such factors, and sets
+    # within one of its upper end are in the next band too, so any two similar sets share a band.
+    place = F.floor(F.log("n_shingles") / (-math.log(similarity) * 1.0001))
+    band = F.floor(place / BAND)
+    bands = F.when(place % BAND == BAND - 1, F.array(band, band + 1)).otherwise(F.array(band))
     listed = sketches.select("rep", F.explode(F.flatten(F.transform(
-        "lists", lambda x: F.array(F.xxhash64(x, band), F.xxhash64(x, band + 1))))).alias("list"))
+        "lists", lambda x: F.transform(bands, lambda b: F.xxhash64(x, b))))).alias("list"))
     pick = F.xxhash64("list", "rep")
     leaders = (listed.groupBy("list").agg(F.min_by("rep", pick).alias("one"), F.max_by("rep", pick).alias("two"),
                                           F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("rep")).alias("members"))
