@@ -33,16 +33,29 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     return _with_text(left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), F.col("text"), docs.columns)
 
 
+def different_rows(docs: DataFrame) -> DataFrame:
+    """Each different row of ``docs`` once, with ``_row``, a hash that names it whatever its id."""
+    named = docs.withColumn("_row", F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns]))
+    again = saved(named.groupBy("_row").count().where("count > 1").select("_row"))
+    return named.join(again, "_row", "left_anti").unionByName(named.join(again, "_row", "left_semi").dropDuplicates())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates; ids may be null or repeated."""
+    rows = different_rows(docs)
+    kept = near_duplicates.near_duplicate_groups(rows, key="_row").where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take from each source what its weight asks for, in training order; small sources repeat."""
-    sized = mixing.sized_documents(docs)
-    return mixing.in_training_order(docs, mixing.assign_positions(sized, mixing.standard_recipe(sized)))
+    """Take from each source what its weight asks for, in training order; small sources repeat.
+
+    Equal rows are one document.
+    """
+    rows = different_rows(docs)
+    sized = mixing.sized_documents(rows, key="_row")
+    placed = mixing.assign_positions(sized, mixing.standard_recipe(sized), key="_row")
+    return mixing.in_training_order(rows, placed, key="_row").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
