@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import SparkSession
 
-TABLES = ("encounters", "readmissions", "risk_scores", "encounter_lines")
+TABLES = ("encounters", "readmissions", "risk_scores", "encounter_lines", "documents")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

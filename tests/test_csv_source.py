@@ -75,3 +75,22 @@ def test_cohort_falls_back_to_csv_files(spark, caplog):
     assert "patient_nbr" in caplog.text
     with pytest.raises(FileNotFoundError):
         cohort_from_first_source(spark, path + "/missing", path + "/gone")
+
+
+@pytest.mark.parametrize("block", ["128m", "700", "64"])
+def test_quoted_cells_hold_line_breaks(spark, block):
+    """The rows do not depend on where a file is divided; the texts are made up for the test."""
+    texts = ["plain", "a,b", 'say ""x""', "two\nlines", "\n\n", " \r\n ", "back\\slash", '""', "x" * 300 + "\n" + "y" * 300, "é\n" * 40]
+    cells = [f'"{t}"' for t in texts] + ["", '""', "bare"]
+    rows = [(i, cells[i % len(cells)]) for i in range(90)]
+    folder = _write("id,\"note\"\n" + "".join(f"{i},{c}\n" for i, c in rows))
+    with open(os.path.join(folder, "other.csv"), "w", newline="") as fh:
+        fh.write('id,"note"\r\n500,"a\r\nb"\r\n\r\n501,c')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        schema = StructType([StructField("id", IntegerType()), StructField("note", StringType())])
+        got = {r["id"]: r["note"] for r in read_csv(spark, folder, schema, missing=()).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {i: None if c == "" else c.strip('"') if c == "bare" else c[1:-1].replace('""', '"') for i, c in rows}
+    assert got == {**want, 500: "a\r\nb", 501: "c"}
