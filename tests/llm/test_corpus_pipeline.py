@@ -29,3 +29,15 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = saved(stage(spark, docs, ""))
     assert docs.count() == 0
+
+
+def test_null_and_repeated_ids_keep_one_copy(spark):
+    """Made-up documents: no text's last copy goes, and equal rows are one document."""
+    words = [" ".join(f"{w}{i}" for i in range(40)) for w in ("ash", "birch", "cedar", "elm")]
+    rows = [(None, words[0]), (None, words[1]), (5, words[2]), (5, words[2]), (5, words[3]), (6, words[3])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    single = saved(corpus_pipeline.drop_near_duplicates(spark, docs, ""))
+    assert sorted(r["text"] for r in single.collect()) == sorted(words)
+    mixed = corpus_pipeline.mix(spark, docs, "").groupBy("doc_id", "text").count().collect()
+    assert len(mixed) == 5 and all(r["count"] == 1 for r in mixed)
