@@ -17,3 +17,15 @@ def test_cross_validation_laws(spark):
         assert abs(row["mean_auc"] - mean) < 1e-12
         assert abs(row["std_auc"] - (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5) < 1e-12
         assert mean >= 0.60, (model, mean)
+
+
+def test_tuning_chooses_on_folds_and_tests_the_best(spark):
+    folder = data_dir("sf0.01")
+    rows = study.tune_models(spark, folder).collect()
+    assert sorted((r["model"], r["max_depth"]) for r in rows) == [("boosted", 3), ("boosted", 6), ("forest", 5), ("forest", 10)]
+    means = {r["model"]: r["mean_auc"] for r in study.cv_summary(spark, folder).collect()}
+    for r in rows:
+        same = [o for o in rows if o["model"] == r["model"]]
+        assert r["best"] == (r["mean_auc"] == max(o["mean_auc"] for o in same)) == (r["test_auc"] is not None)
+        if r["max_depth"] in (6, 10):
+            assert abs(r["mean_auc"] - means[r["model"]]) < 1e-9
