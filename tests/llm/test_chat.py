@@ -56,3 +56,15 @@ def test_layouts_in_one_table(spark):
                    3: [("user", "i\nx"), ("assistant", "o")], 4: [("user", "a"), ("assistant", "")]}
     shared = spark.createDataFrame([(1, [("human", "a"), ("gpt", "b")])], "id long, conversations array<struct<from:string,value:string>>")
     assert [r.role for r in chat.canonical_turns(shared, "id").collect()] == ["user", "assistant"]
+
+
+def test_rows_with_more_or_fewer_fields_than_their_layout(spark):
+    df = spark.createDataFrame([
+        (1, "user", "hi", "note", None, None, None, None), (2, None, None, None, "s", "i", None, "o"),
+        (3, None, None, None, None, "i", "x", "o"), (4, None, "alone", None, None, None, None, None)],
+        "id long, role string, text string, prompt string, system string, instruction string, input string, output string")
+    got = defaultdict(list)
+    for r in chat.canonical_turns(df, "id").orderBy("id", "turn").collect():
+        got[r.id].append((r.role, r.text))
+    assert got == {1: [("user", "hi")], 2: [("system", "s"), ("user", "i"), ("assistant", "o")],
+                   3: [("user", "i\nx"), ("assistant", "o")], 4: [("", "alone")]}

@@ -92,3 +92,11 @@ def test_filter_on_long_texts_is_quick(spark):
     left = line_dedup.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     assert left.count() == 3
     assert time.monotonic() - start < 30
+
+
+def test_headings_between_blank_lines_stay(spark):
+    long = "a line without an end mark that goes on for more than one hundred characters and so is a passage of its own"
+    texts = {1: f"\nMethods\n\nfirst text\n\n{long}\n", 2: f"\nMethods\n\nother text\n\n{long}\n"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
+    assert got[1] == texts[1] and "Methods" in got[2] and "other text" in got[2] and long not in got[2]

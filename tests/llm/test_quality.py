@@ -72,3 +72,10 @@ def test_empty_table_and_clashing_columns(spark):
     df = spark.createDataFrame([(1, "a b", "x", 3)], "doc_id long, text string, kept string, n_words int")
     assert quality.assess(df).count() == 1
     assert quality.assess(df.limit(0)).collect() == []
+
+
+def test_sentences_of_other_scripts_end_too(spark):
+    hindi = "यह एक लंबा वाक्य है जिसमें बहुत सारे अलग शब्द हैं और जो ठीक से समाप्त होता है।"
+    urdu = "کیا یہ ایک لمبا جملہ ہے جس میں بہت سے الگ الفاظ ہیں اور جو ٹھیک طرح ختم ہوتا ہے؟"
+    df = spark.createDataFrame([(1, hindi), (2, urdu), (3, hindi[:-1])], "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in quality.assess(df).collect()} == {1: True, 2: True, 3: False}

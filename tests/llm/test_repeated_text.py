@@ -55,3 +55,12 @@ def test_shared_passages_in_many_places(spark, monkeypatch, group_rows):
     df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     check(docs, repeated_text.remove_repeated_text(df).collect())
     assert repeated_text.remove_repeated_text(df.limit(0)).count() == 0
+
+
+def test_null_and_repeated_keys_keep_one_copy(spark):
+    rng = random.Random(3)
+    text, other = ("".join(rng.choice("abcdefgh ") for _ in range(400)) for _ in range(2))
+    rows = [(2, text), (2, text), (None, text), (None, other), (1, "short")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_removed, bytes(r.kept).decode()) for r in repeated_text.remove_repeated_text(df).collect())
+    assert got == sorted([(2, 0, text), (2, 400, ""), (0, 400, ""), (0, 0, other), (1, 0, "short")])

@@ -54,3 +54,11 @@ def test_nested_rules_and_odd_urls(spark):
     check(dict(enumerate(urls)), rules, url_rules.judge_urls(df, asked).collect())
     assert url_rules.judge_urls(df.limit(0), asked).count() == 0
     assert {r.verdict for r in url_rules.judge_urls(df, asked.limit(0), default="block").collect()} == {"block"}
+
+
+def test_rows_with_null_and_repeated_keys(spark):
+    rows = [(None, "http://a.b/x"), (None, "http://a.b/x"), (7, "http://a.b/x"), (7, "http://a.b/x"), (7, "http://c/x"), (None, None)]
+    df = spark.createDataFrame(rows, "page_id long, url string")
+    rules = spark.createDataFrame([("b/", "block")], "rule string, verdict string")
+    got = sorted((r.page_id or 0, r.host, r.verdict) for r in url_rules.judge_urls(df, rules).collect())
+    assert got == [(0, "", "allow"), (0, "a.b", "block"), (0, "a.b", "block"), (7, "a.b", "block"), (7, "a.b", "block"), (7, "c", "allow")]

@@ -38,6 +38,8 @@ UNITS = re.compile(r"(?<=\S)(?= \S)")
 #: Characters encoded together; what is new among them is merged in bulk.
 STRETCH = 1 << 20
 CACHED_UNITS = 600_000
+#: Characters of all cached units; a text without spaces is one unit, however long.
+CACHED_CHARS = 32 << 20
 BATCH_TOKENS = 2_000_000
 NEVER = 1 << 60
 
@@ -75,6 +77,7 @@ class BytePairs(dict):
 
     def __init__(self, source: str):
         super().__init__()
+        self.chars = 0
         spec = json.loads(source)
         letters = byte_letters()
         vocab = spec["model"]["vocab"]
@@ -155,11 +158,13 @@ class BytePairs(dict):
 
     def learn(self, units: set[str]) -> None:
         """Put the ids of new units into the cache, which is emptied when full."""
-        if len(self) + len(units) > CACHED_UNITS:
+        if len(self) + len(units) > CACHED_UNITS or self.chars > CACHED_CHARS:
             self.clear()
+            self.chars = 0
         # A word of letters, with or without a space before it, is one piece; most units are.
         new = {u: [u] if u.removeprefix(" ").isalpha() else PIECES.findall(u) if u not in self.added else []
                for u in units - self.keys()}
+        self.chars += sum(map(len, new))
         ids = self.transduce(set(chain.from_iterable(new.values())))
         for unit, pieces in new.items():
             self[unit] = (b"".join(map(ids.__getitem__, pieces)) if pieces else

@@ -22,17 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-#: Known layouts.  ``each`` names a list of messages (none: every row is a message) with the fields of speaker
-#: and text; the others name the fields that each speaker's text is joined from.
+#: Known layouts, the first that fits being taken.  ``needs`` lists the field paths that a row of the layout fills.
+#: ``each`` names a list of messages (none: every row is a message) with the fields of speaker and text; the others
+#: name the fields that each speaker's text is joined from.
 LAYOUTS = (
-    {"role": "role", "text": "text"},
-    {"each": "messages", "role": "role", "text": "content"},
-    {"each": "conversations", "role": "from", "text": "value"},
-    {"says": (("user", ("prompt",)), ("assistant", ("completion",)))},
-    {"says": (("user", ("prompt",)), ("assistant", ("response",)))},
-    {"says": (("user", ("instruction",)), ("assistant", ("output",)))},
-    {"says": (("user", ("instruction", "input")), ("assistant", ("output",)))},
-    {"says": (("system", ("system",)), ("user", ("instruction", "input")), ("assistant", ("output",)))},
+    {"needs": ("role", "text"), "role": "role", "text": "text"},
+    {"needs": ("messages[].role", "messages[].content"), "each": "messages", "role": "role", "text": "content"},
+    {"needs": ("conversations[].from", "conversations[].value"), "each": "conversations", "role": "from", "text": "value"},
+    {"needs": ("prompt", "completion"), "says": (("system", ("system",)), ("user", ("prompt",)), ("assistant", ("completion",)))},
+    {"needs": ("prompt", "response"), "says": (("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",)))},
+    {"needs": ("instruction", "output"),
+     "says": (("system", ("system",)), ("user", ("instruction", "input")), ("assistant", ("output",)))},
 )
 #: Other names of the speakers.
 SPEAKERS = {"human": "user", "gpt": "assistant"}
@@ -40,21 +40,12 @@ SPEAKERS = {"human": "user", "gpt": "assistant"}
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def layout_paths(layout: dict) -> list[str]:
-    """The nested field paths that make up a layout."""
-    if "says" in layout:
-        return sorted(path for _, paths in layout["says"] for path in paths)
-    inside = f"{layout['each']}[]." if "each" in layout else ""
-    return sorted(inside + layout[k] for k in ("role", "text"))
-
-
-def fingerprint(paths: list[str]) -> str:
+def fingerprint(paths) -> str:
     """A short hash of a set of field paths."""
     return hashlib.md5("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-MAPPINGS = {fingerprint(layout_paths(layout)): layout for layout in LAYOUTS}
-KNOWN_PATHS = {path for layout in LAYOUTS for path in layout_paths(layout)}
+MAPPINGS = {fingerprint(layout["needs"]): layout for layout in LAYOUTS}
 
 
 def field_paths(schema: StructType, inside: str = "") -> list[str]:
@@ -68,11 +59,16 @@ def field_paths(schema: StructType, inside: str = "") -> list[str]:
     return paths
 
 
-def _turns(layout: dict) -> Column:
-    """A row's turns in a layout, as a list of role and text."""
+def _turns(layout: dict, present: set[str]) -> Column:
+    """A row's turns in a layout, as a list of role and text; fields that the table lacks say nothing."""
     turn = lambda role, text: F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
     if "says" in layout:
-        return F.array(*[turn(F.lit(role), F.concat_ws("\n", *paths)) for role, paths in layout["says"]])
+        said = [(role, [p for p in paths if p in present], set(paths) & set(layout["needs"])) for role, paths in layout["says"]]
+        # A speaker whose fields a row may leave out has a turn only where one is filled.
+        return F.array_compact(F.array(*[
+            turn(F.lit(role), F.concat_ws("\n", *paths)) if needed else
+            F.when(F.coalesce(*paths).isNotNull(), turn(F.lit(role), F.concat_ws("\n", *paths)))
+            for role, paths, needed in said if paths]))
     if "each" not in layout:
         return F.array(turn(F.col(layout["role"]), F.col(layout["text"])))
     names = F.create_map(*[F.lit(x) for pair in SPEAKERS.items() for x in pair])
@@ -83,21 +79,23 @@ def _turns(layout: dict) -> Column:
 def canonical_turns(records: DataFrame, key: str, order: str | None = None) -> DataFrame:
     """``key``, ``turn``, ``role`` and ``text`` of every turn of the records.
 
-    If the table as a whole has a known layout, all rows follow it.  In a
-    table that unites several layouts, each row's fingerprint is taken from
-    the fields that it fills.  Rows of no known layout have no turns; other
-    columns do not matter.  ``order`` names a column that orders rows of one
+    If the table has the fields of one known layout only, all rows follow it.
+    In a table that unites several, each row's fingerprint is taken from the
+    fields that it fills, among those that a layout needs; further filled
+    columns do not matter.  A message row with a role or a text alone keeps its
+    turn.  Rows of no known layout have no turns.  ``order`` names a column that orders rows of one
     conversation.  A null role or text counts as an empty one.
     """
-    paths = [p for p in field_paths(records.schema) if p in KNOWN_PATHS]
-    if layout := MAPPINGS.get(fingerprint(paths)):
-        turns = _turns(layout)
+    present = set(field_paths(records.schema))
+    layouts = {mark: layout for mark, layout in MAPPINGS.items() if present.issuperset(layout["needs"])}
+    if len(layouts) == 1:
+        turns = _turns(*layouts.values(), present)
     else:
-        filled = F.array_sort(F.array_compact(F.array(*[
-            F.when(F.col(p.partition("[]")[0]).isNotNull(), F.lit(p)) for p in paths]))) if paths else F.array()
-        own = F.md5(F.array_join(filled, "\n").cast("binary"))
-        choices = [F.when(own == mark, _turns(layout)) for mark, layout in MAPPINGS.items()
-                   if set(layout_paths(layout)) <= set(paths)]
+        filled = lambda path: F.when(F.col(path.partition("[]")[0]).isNotNull(), F.lit(path))
+        own = lambda layout: F.md5(F.concat_ws("\n", *map(filled, sorted(layout["needs"]))).cast("binary"))
+        choices = [F.when(own(layout) == mark, _turns(layout, present)) for mark, layout in layouts.items()]
+        if message := next((x for x in layouts.values() if "text" in x["needs"]), None):
+            choices.append(F.when(F.coalesce("role", "text").isNotNull(), _turns(message, present)))
         turns = F.coalesce(*choices) if choices else F.lit(None).cast("array<struct<role:string,text:string>>")
     place = F.col(order).cast("long") if order else F.lit(0).cast("long")
     return (records.select(F.col(key), place.alias("turn"), F.posexplode(turns).alias("_place", "_said"))

@@ -21,11 +21,15 @@ from wardstat.llm.joins import spread_join
 from wardstat.sources.tables import read_table
 
 LINES = 3
+#: A single line between blank ones is a passage from this many characters on; a shorter one is a heading.
+PASSAGE_CHARS = 100
 BLANKS = " \t\r\f\v"
+#: Marks that end a sentence, and those of scripts that write no space behind them.
+END_MARKS, WIDE_END_MARKS = "!?…؟।۔", "。！？"
 #: A sentence's last characters.  A point after a lone letter or digit is an initial or a number, not an end.
 #: The first test is a quick one that most characters fail.
-SENTENCE_END = (r"(?![ \"-\-/->@-ÿ])(?:(?:[!?…؟।۔]|\.(?<=(?:[^\p{L}\p{N}\s.]|[\p{L}\p{N}]{2})\.))[\"'”’»)\]]{0,2}(?=\s+\S)"
-                r"|[。！？][」』”’）]{0,2}(?=[^\s。！？」』”’）]))")
+SENTENCE_END = (rf"(?![ \"-\-/->@-ÿ])(?:(?:[{END_MARKS}]|\.(?<=(?:[^\p{{L}}\p{{N}}\s.]|[\p{{L}}\p{{N}}]{{2}})\.))[\"'”’»)\]]{{0,2}}(?=\s+\S)"
+                rf"|[{WIDE_END_MARKS}][」』”’）]{{0,2}}(?=[^\s{WIDE_END_MARKS}」』”’）]))")
 
 
 def lines_of(text: Column) -> Column:
@@ -39,12 +43,16 @@ def lines_of(text: Column) -> Column:
 def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``_starts``: the first lines of each document's windows that also stand earlier."""
     bare = F.transform(lines_of(F.col(text)), lambda x: F.btrim(x["line"], F.lit(BLANKS)))
-    line_hashes = F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line)))
+    # The last bit tells whether a line is a passage by itself.
+    line_hashes = F.transform(bare, lambda line: F.when(line != "", F.shiftleft(F.xxhash64(line), 1).bitwiseOR(
+        (F.length(line) >= PASSAGE_CHARS).cast("long"))))
+    one, two, three = (f"get(_hashes, i + {k}) is null" for k in range(LINES))
+    lone = f"if({one}, {two} or {three}, {two} and {three})"
     inside = ", ".join(f"get(_hashes, i + {k})" for k in range(LINES))
-    # Blank lines have no hash; a window of blank lines alone is layout and gets none either.
+    # Blank lines have no hash; a window of blank lines, or of a heading between them, is layout and gets none either.
     windows = F.expr(
         f"if(size(_hashes) < {LINES}, array(), transform(sequence(0, greatest(size(_hashes) - {LINES}, 0)), "
-        f"i -> if(coalesce({inside}) is null, null, xxhash64({inside}, "
+        f"i -> if({lone} and coalesce({inside}, 0) % 2 = 0, null, xxhash64({inside}, "
         + ", ".join(f"get(_hashes, i + {k}) is null" for k in range(LINES)) + "))))")
     found = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
              .select(F.col(key), line_hashes.alias("_hashes"))

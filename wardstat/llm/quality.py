@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstat.llm.line_dedup import END_MARKS, WIDE_END_MARKS
 from wardstat.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 #: A sentence's end, with closing quotes or brackets behind it.
-END_MARK = r"""[.!?…:;。！？]["'”’»)\]]*\s*$"""
+END_MARK = rf"""[.:;{END_MARKS}{WIDE_END_MARKS}]["'”’»)\]」』）]*\s*$"""
 #: Phrases of page furniture; a line that holds one is boilerplate.
 BOILERPLATE = (
     "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie policy",

@@ -6,9 +6,9 @@ removed.  The search sorts suffixes, as a suffix array does, but only sampled
 ones: of all places in a 100-byte string the one whose next 32 bytes hash
 lowest.  Equal strings sample the same place, so their suffixes meet.
 
-1. Sampled suffixes are range-partitioned by their leading bytes, with cuts
-   taken from a sample, and each bucket is sorted by leading bytes, context and
-   position.  Of neighbours with equal context all but the first are
+1. Sampled suffixes are range-partitioned by a hash of their leading bytes, with
+   cuts taken from a sample, and each bucket is sorted by that hash, context and
+   position.  Only equality matters here, and hashes keep it at a fixed width.  Of neighbours with equal context all but the first are
    repetitions.  Cuts may run through a group of any size.
 2. Where equal leading bytes have different contexts, or a cut runs, the
    contexts are compared string by string.  Groups too large for one task are
@@ -204,16 +204,30 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
             .unionByName(strings.where("string is null").select(*ranges)).unionByName(across.select(*ranges)))
 
 
+def in_order(docs: DataFrame) -> DataFrame:
+    """``docs`` (``key``, ``text``) with ``doc``, a number that orders its rows.
+
+    The keys themselves are used where they tell all rows apart.  Otherwise rows
+    are numbered by key (null last), equal keys by text.
+    """
+    repeated = docs.groupBy("key").count().where("key IS NULL OR count > 1")
+    if repeated.isEmpty():
+        return docs.withColumn("doc", F.col("key"))
+    return saved(docs.orderBy(F.col("key").asc_nulls_last(), "text").withColumn("doc", F.monotonically_increasing_id()))
+
+
 def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of each text.
 
     Every byte under a 100-byte string that also starts earlier is removed;
     ``n_spans`` counts the runs of removed bytes.  A null text counts as an
     empty one.  ``kept`` is binary, since a cut may run through a character.
-    Keys are distinct integers.
+    Keys are integers.  Each row is a document of its own: of rows with equal
+    keys, the one whose text sorts first counts as earlier, and rows with a
+    null key come last.
     """
-    plain = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
-    spans = (repeated_starts(plain).groupBy("doc")
+    plain = in_order(docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text")))
+    spans = (repeated_starts(plain.select("doc", "text")).groupBy("doc")
              .agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last")))
 
     def work(batches):
@@ -235,7 +249,7 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
                 [batch.column(0), *(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, n_spans)), pa.array(kept, pa.binary())],
                 [key, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (plain.join(spans, "doc", "left").select("doc", "text", "first", "last")
+    return (plain.join(spans, "doc", "left").select("key", "text", "first", "last")
             .mapInArrow(work, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

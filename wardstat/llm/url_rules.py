@@ -61,8 +61,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
 
     ``rules`` has ``rule`` (host, then path) and ``verdict``.  Of fitting rules
     the longest wins, of equally long ones that with the longer host.  Without
-    a fitting rule, ``rule`` is null and the verdict is ``default``.  Exact
-    repeats of a (key, url) pair give one row.
+    a fitting rule, ``rule`` is null and the verdict is ``default``.  Each row of
+    ``pages`` gives one row, also where keys are null or repeated.
     """
     host, path = url_parts(url)
     listed = (rules.where("rule is not null")
@@ -72,13 +72,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
               .groupBy("_key").agg(F.min_by(F.struct("rule", "verdict", "_host"), "verdict").alias("_r"),
                                    F.max(F.size("_labels")).alias("_depth")))
     depth = listed.agg(F.max("_depth")).first()[0] or 1
-    parts = pages.select(F.col(key), host.alias("host"), path.alias("path"))
+    parts = pages.select(F.monotonically_increasing_id().alias("_id"), F.col(key).alias("_page"),
+                         host.alias("host"), path.alias("path"))
     labels = F.split("host", r"\.")
     probes = saved(parts.withColumn("_n", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(depth)))))
                    .withColumn("_key", _sort_key(F.slice(labels, -F.col("_n"), F.col("_n")), F.col("path")))
                    # A tail that differs by row lets one very common url spread over buckets.
-                   .withColumn("_key", F.concat("_key", F.lit("\x00"), F.hex(F.xxhash64(F.col(key)))))
-                   .select(key, "host", "path", "_key"))
+                   .withColumn("_key", F.concat("_key", F.lit("\x00"), F.hex(F.xxhash64("_id"))))
+                   .select("_id", "_page", "host", "path", "_key"))
     buckets = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = _cuts(probes, buckets)
 
@@ -86,14 +87,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     def bucket(keys: pd.Series) -> pd.Series:
         return keys.map(lambda k: bisect_right(cuts, k)).astype("int32")
 
-    nothing = F.lit(None)
-    ranged = probes.select(bucket("_key").alias("_bucket"), "_key", F.col(key).cast("long").alias("_id"), "host", "path",
+    nothing, page_type = F.lit(None), parts.schema["_page"].dataType.simpleString()
+    ranged = probes.select(bucket("_key").alias("_bucket"), "_key", "_id", "_page", "host", "path",
                            nothing.cast("string").alias("rule"), nothing.cast("string").alias("verdict"),
                            F.lit(0).alias("_weight"))
     opened = (listed.select("_key", "_r.*")
               .withColumn("_bucket", F.explode(F.sequence(bucket("_key"), bucket(F.concat("_key", F.lit(LAST))))))
-              .select("_bucket", "_key", nothing.cast("long").alias("_id"), nothing.cast("string").alias("host"),
-                      nothing.cast("string").alias("path"), "rule", "verdict",
+              .select("_bucket", "_key", nothing.cast("long").alias("_id"), nothing.cast(page_type).alias("_page"),
+                      nothing.cast("string").alias("host"), nothing.cast("string").alias("path"), "rule", "verdict",
                       (F.length("rule") * 1000 + F.length("_host")).alias("_weight")))
 
     def sweep(batches):
@@ -112,15 +113,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
             urls = pa.array([r is None for r in rows["rule"]])
             rule, verdict, weight = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(["_id", "host", "path"]).columns, pa.array(rule, pa.string()),
+                [*batch.select(["_id", "_page", "host", "path"]).columns, pa.array(rule, pa.string()),
                  pa.array(verdict, pa.string()), pa.array(weight, pa.int32())],
-                ["_id", "host", "path", "rule", "verdict", "_weight"]).filter(urls)
+                ["_id", "_page", "host", "path", "rule", "verdict", "_weight"]).filter(urls)
 
     swept = (ranged.unionByName(opened).repartition(buckets, "_bucket")
              .sortWithinPartitions("_bucket", "_key")
-             .mapInArrow(sweep, "_id long, host string, path string, rule string, verdict string, _weight int"))
-    best = swept.groupBy("_id", "host", "path").agg(F.max_by(F.struct("rule", "verdict"), "_weight").alias("_best"))
-    return best.select(F.col("_id").alias(key), "host", "path", F.col("_best.rule").alias("rule"),
+             .mapInArrow(sweep, f"_id long, _page {page_type}, host string, path string, rule string, verdict string, _weight int"))
+    best = swept.groupBy("_id", "_page", "host", "path").agg(F.max_by(F.struct("rule", "verdict"), "_weight").alias("_best"))
+    return best.select(F.col("_page").alias(key), "host", "path", F.col("_best.rule").alias("rule"),
                        F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
 
 
