@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sqlcheck import data_dir
 
 from wardstat.llm import vector_dedup
@@ -52,3 +53,11 @@ def test_large_near_group_and_odd_vectors(spark, monkeypatch):
     df = spark.createDataFrame(vectors, "vec_id long, embedding array<float>, label int")
     check(vectors, vector_dedup.near_vector_groups(df).collect())
     assert vector_dedup.near_vector_groups(df.limit(0)).count() == 0
+
+
+def test_labels_of_any_type(spark):
+    rows = [(1, "a", [1.0, 0.0]), (2, "a", [1.0, 0.1]), (3, "b", [1.0, 0.0]), (4, None, [1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, label string, embedding array<float>")
+    assert {r.vec_id: r.component_id for r in vector_dedup.near_vector_groups(df).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    numbers = df.withColumn("label", F.when(F.col("vec_id") == 1, 1.2).otherwise(1.7))
+    assert {r.vec_id: r.component_id for r in vector_dedup.near_vector_groups(numbers).collect()} == {1: 1, 2: 2, 3: 2, 4: 2}

@@ -40,7 +40,8 @@ def table_plan(similarity: float, largest_label: int) -> tuple[int, int]:
 
 def sign_hashes(classes: DataFrame, bits: int, tables: int) -> DataFrame:
     """Add ``hashes``, one sign hash per table, to rows with ``vector``."""
-    schema = "rep long, _label int, vector array<float>, times long, hashes array<int>"
+    kind = classes.schema["_label"].dataType.simpleString()
+    schema = f"rep long, _label {kind}, vector array<float>, times long, hashes array<int>"
     names = ["rep", "_label", "vector", "times"]
 
     def work(batches):
@@ -112,7 +113,7 @@ def near_vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "e
     usable = (F.col(label).isNotNull() & v.isNotNull()
               & ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
               & F.exists(v, lambda x: x != 0))
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).cast("int").alias("_label"),
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).alias("_label"),
                           F.when(usable, v.cast("array<float>")).alias("vector"))
     classes = saved(rows.where("vector is not null").groupBy("_label", "vector")
                     .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("times")))
