@@ -22,6 +22,9 @@ CASES = [
     (scores.audit_subgroups, scores.AUDIT_SUBGROUPS_SQL),
     (followup.derive_outcomes, followup.DERIVE_OUTCOMES_SQL),
     (followup.followup_worklist, followup.FOLLOWUP_WORKLIST_SQL),
+    (followup.reconcile_medications, followup.RECONCILE_MEDICATIONS_SQL),
+    (followup.readmission_free_survival, followup.READMISSION_FREE_SURVIVAL_SQL),
+    (scores.auc_significance, scores.AUC_SIGNIFICANCE_SQL),
 ]
 
 

@@ -259,3 +259,41 @@ def score_drift(events: DataFrame, by: str = "model", month: str = "month", limi
     return (shares.join(start, by)
             .select(by, month, "n", F.aggregate(terms, F.lit(0.0), lambda total, x: total + x).alias("psi"))
             .withColumn("drifted", F.col("psi") > limit))
+
+
+def _placements(pairs: DataFrame, side: str) -> DataFrame:
+    """For each score of a pair's model: the share of negatives below it and of positives above it, ties half."""
+    keys, score = ["model_a", "model_b"], f"score_{side}"
+    counts = pairs.groupBy(*keys, score).agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    totals = F.broadcast(pairs.groupBy(*keys).agg(  # one row per pair of models
+        F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") == 0).alias("_neg")))
+    return running_sums(counts, keys, score, ["pos", "neg"]).join(totals, keys).select(
+        *keys, score, F.try_divide(F.col("cum_neg") - F.col("neg") / 2, "_neg").alias(f"_below_{side}"),
+        F.try_divide(F.col("_pos") - F.col("cum_pos") + F.col("pos") / 2, "_pos").alias(f"_above_{side}"))
+
+
+def auc_differences(scored: DataFrame) -> DataFrame:
+    """DeLong's test of the AUCs of each pair of models, over the encounters that both scored.
+
+    Scores count by their order alone.  An encounter's placement is how much of
+    the other class it is ranked apart from; its difference between the models
+    varies less than the AUCs themselves, since both judge the same patients.
+    """
+    pairs = (scored.groupBy("encounter_id", "label").agg(F.array_sort(F.collect_list(F.struct("model", "score"))).alias("_s"))
+             .select("label", F.explode(F.flatten(F.transform("_s", lambda a, i: F.transform(
+                 F.slice("_s", i + 2, F.size("_s")), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("_p"))
+             .select("label", F.col("_p.a.model").alias("model_a"), F.col("_p.b.model").alias("model_b"),
+                     F.col("_p.a.score").alias("score_a"), F.col("_p.b.score").alias("score_b")))
+    keys = ["model_a", "model_b"]
+    placed = pairs
+    for side in ("a", "b"):
+        placed = placed.join(_placements(pairs, side), [*keys, f"score_{side}"])
+    pos, neg = F.col("label") == 1, F.col("label") == 0
+    measured = placed.groupBy(*keys).agg(
+        F.count_if(pos).alias("n_pos"), F.count_if(neg).alias("n_neg"),
+        F.avg(F.when(pos, F.col("_below_a"))).alias("auc_a"), F.avg(F.when(pos, F.col("_below_b"))).alias("auc_b"),
+        F.var_samp(F.when(pos, F.col("_below_a") - F.col("_below_b"))).alias("_v1"),
+        F.var_samp(F.when(neg, F.col("_above_a") - F.col("_above_b"))).alias("_v0"))
+    se = F.when((F.col("n_pos") > 1) & (F.col("n_neg") > 1), F.sqrt(F.col("_v1") / F.col("n_pos") + F.col("_v0") / F.col("n_neg")))
+    return (measured.withColumn("se", se)
+            .withColumn("z", F.when(F.col("se") >= 1e-12, (F.col("auc_a") - F.col("auc_b")) / F.col("se"))).drop("_v1", "_v0"))

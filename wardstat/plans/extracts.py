@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.text import bin_midpoint, binary_label, null_sentinels
 from wardstat.operators import cleaning
+from wardstat.operators.followup import site_ratios
 from wardstat.sources import extracts
 from wardstat.sources.store import input_fingerprint, materialize
 from wardstat.sources.tables import ENCOUNTER_LINES, read_first_available, read_table, table_path
@@ -139,3 +140,13 @@ QUARANTINE_MALFORMED_LINES_SQL = (
     "CASE WHEN NOT list_contains(names, 'readmitted') THEN 'no_target' ELSE 'cell_count' END AS reason, "
     "CAST(len(cells) AS INTEGER) AS n_cells, CAST(len(names) AS INTEGER) AS n_expected FROM dl "
     "WHERE NOT list_contains(names, 'readmitted') OR len(cells) <> len(names)")
+
+
+def readmissions_by_site(cohort: DataFrame) -> DataFrame:
+    """Observed against expected readmissions of each site of a cohort loaded from extract files.
+
+    A site is what follows the last underscore of a file's name, as in
+    ``extract_b00012_site07.csv``.
+    """
+    site = F.regexp_replace(F.substring_index("file_name", "_", -1), r"\.csv\z", "")
+    return site_ratios(cohort.withColumn("site", site))

@@ -1,5 +1,5 @@
-"""Jobs on readmissions after discharge: outcomes derived from later admissions,
-and the list of patients to call."""
+"""Jobs on what follows a discharge: outcomes derived from later admissions, time
+out of hospital, changed medication, and the list of patients to call."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from wardstat.functions.text import strip_space
 from wardstat.operators import followup
 from wardstat.operators.cleaning import keep_best, latest_version
 from wardstat.plans import sqltext
+from wardstat.plans.cohort import cohort
 from wardstat.plans.scores import SCORED_SQL, latest_scores, scored
 from wardstat.sources.tables import ENCOUNTERS, READMISSIONS, RISK_SCORES, read_table
 
@@ -17,6 +18,7 @@ from wardstat.sources.tables import ENCOUNTERS, READMISSIONS, RISK_SCORES, read_
 UNREGISTERED = 900000009
 WORKLIST_MODEL = "boost_v3"
 CALL_HOURS = 48
+DRUGS = ("metformin", "glipizide", "glyburide", "insulin")
 
 
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,23 +29,28 @@ def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
                                        followup.discharged_at().alias("discharged_at"))
 
 
+def _is_person():
+    return F.col("patient_nbr").isNotNull() & (F.col("patient_nbr") != UNREGISTERED)
+
+
+def _followed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay with the patient's next admission and the ``derived`` outcome, null where it cannot be known."""
+    stays = _stays(spark, data_dir)
+    return (stays.join(followup.next_admissions(stays.where(_is_person())), "encounter_id", "left")
+            .withColumn("derived", F.when(_is_person() & F.col("discharged_at").isNotNull(), followup.readmission_outcome())))
+
+
 def derive_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's outcome by the patient's next admission, beside the recorded one.
 
     Fills gaps in the outcome feed and shows labels that the admissions
     contradict.  Unregistered patients share one number, so theirs stay null.
     """
-    stays = _stays(spark, data_dir)
-    known = stays.where(F.col("patient_nbr").isNotNull() & (F.col("patient_nbr") != UNREGISTERED))
-    derived = (stays.join(followup.next_admissions(known), "encounter_id", "left")
-               .withColumn("_known", F.col("patient_nbr").isNotNull() & (F.col("patient_nbr") != UNREGISTERED)
-                           & F.col("discharged_at").isNotNull()))
     latest = keep_best(read_table(spark, data_dir, READMISSIONS).select("encounter_id", "recorded_at", "readmitted"),
                        "encounter_id", [F.col("recorded_at"), F.col("readmitted")])
     recorded = latest.select("encounter_id", F.upper(strip_space(F.col("readmitted"))).alias("recorded"))
-    return (derived.join(recorded, "encounter_id", "left")
-            .select("encounter_id", "patient_nbr", "discharged_at", "next_encounter_id",
-                    F.when(F.col("_known"), followup.readmission_outcome()).alias("derived"), "recorded"))
+    return (_followed_stays(spark, data_dir).join(recorded, "encounter_id", "left")
+            .select("encounter_id", "patient_nbr", "discharged_at", "next_encounter_id", "derived", "recorded"))
 
 
 _STAYS_SQL = (
@@ -97,3 +104,61 @@ SELECT l.encounter_id, s.patient_nbr, l.score, t.threshold, s.discharged_at,
        s.discharged_at + to_hours({CALL_HOURS}) AS call_by
 FROM latest l JOIN t ON l.score >= t.threshold LEFT JOIN stays s ON s.encounter_id = l.encounter_id
 WHERE NOT EXISTS (SELECT 1 FROM readmissions r WHERE r.encounter_id = l.encounter_id)"""
+
+
+def reconcile_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diabetes drugs that each stay started, stopped or changed in dose, and by when to call about them."""
+    rows = read_table(spark, data_dir, ENCOUNTERS).select(
+        "encounter_id", "patient_nbr", "admitted_at", "time_in_hospital", "extracted_at", *DRUGS)
+    call_by = followup.discharged_at() + F.make_dt_interval(hours=F.lit(CALL_HOURS))
+    return (followup.medication_changes(latest_version(rows), DRUGS, _is_person())
+            .select("encounter_id", "patient_nbr", "drug", "before", "now", "action", call_by.alias("call_by")))
+
+
+_DRUG_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT encounter_id, patient_nbr, admitted_at, time_in_hospital, '{d}' AS drug, CASE WHEN {sqltext.strip(d)} IN "
+    f"{followup.STATUSES} THEN {sqltext.strip(d)} END AS now FROM latest" for d in DRUGS)
+
+RECONCILE_MEDICATIONS_SQL = f"""
+WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY extracted_at DESC) AS rn
+                FROM encounters) WHERE rn = 1),
+d AS ({_DRUG_ROWS_SQL}),
+b AS (SELECT d.*, CASE WHEN patient_nbr <> {UNREGISTERED} THEN last_value(now IGNORE NULLS) OVER (
+      PARTITION BY drug, patient_nbr ORDER BY admitted_at, encounter_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      END AS before FROM d),
+a AS (SELECT *, CASE WHEN before = 'No' AND now <> 'No' THEN 'started' WHEN before <> 'No' AND now = 'No' THEN 'stopped'
+      WHEN now = 'Up' THEN 'raised' WHEN now = 'Down' THEN 'lowered' END AS action FROM b)
+SELECT encounter_id, patient_nbr, drug, before, now, action,
+       admitted_at + to_days(time_in_hospital) + to_hours({CALL_HOURS}) AS call_by FROM a WHERE action IS NOT NULL"""
+
+
+def readmission_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of patients still out of hospital by day after their first stay, per insulin status.
+
+    A patient not readmitted so far counts as at risk until the last admission
+    on record, instead of as never readmitted.
+    """
+    end = read_table(spark, data_dir, ENCOUNTERS).agg(F.max("admitted_at")).first()[0]
+    stays = _followed_stays(spark, data_dir).where("derived IS NOT NULL").select(
+        "encounter_id", "discharged_at", F.col("next_admitted_at").isNotNull().alias("event"),
+        F.coalesce("next_admitted_at", F.lit(end).cast("timestamp_ntz")).alias("_until"))
+    hours = F.timestamp_diff("HOUR", F.col("discharged_at"), F.col("_until"))
+    followed = (cohort(spark, data_dir).select("encounter_id", "insulin").join(stays, "encounter_id")
+                .where("_until >= discharged_at").withColumn("day", F.floor(hours / 24).cast("int")))
+    return followup.event_free_survival(followed, "insulin")
+
+
+READMISSION_FREE_SURVIVAL_SQL = sqltext.with_cohort(f"""
+, o AS ({DERIVE_OUTCOMES_SQL}), v AS (SELECT encounter_id, arg_max(admitted_at, extracted_at) AS admitted_at
+  FROM encounters GROUP BY encounter_id),
+f AS (SELECT c.insulin, o.next_encounter_id IS NOT NULL AS event, o.discharged_at,
+      CASE WHEN o.next_encounter_id IS NULL THEN (SELECT max(admitted_at) FROM encounters) ELSE v.admitted_at END AS until
+      FROM cohort c JOIN o USING (encounter_id) LEFT JOIN v ON v.encounter_id = o.next_encounter_id
+      WHERE o.derived IS NOT NULL),
+g AS (SELECT insulin, event, CAST(floor(epoch(until - discharged_at) / 86400) AS INTEGER) AS day FROM f
+      WHERE until >= discharged_at),
+d AS (SELECT insulin, day, count(*) AS n, count_if(event) AS n_readmitted FROM g GROUP BY insulin, day),
+r AS (SELECT *, sum(n) OVER (PARTITION BY insulin ORDER BY day DESC) AS at_risk FROM d)
+SELECT insulin, day, CAST(at_risk AS BIGINT) AS at_risk, n_readmitted,
+       product(1 - n_readmitted / at_risk) OVER (PARTITION BY insulin ORDER BY day) AS survival
+FROM r WHERE n_readmitted > 0""")

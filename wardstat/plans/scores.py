@@ -306,3 +306,26 @@ def _audit_sql() -> str:
 
 
 AUDIT_SUBGROUPS_SQL = _audit_sql()
+
+
+def auc_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one deployed model ranks patients better than another by more than chance."""
+    return metrics.auc_differences(scored(spark, data_dir))
+
+
+AUC_SIGNIFICANCE_SQL = with_scored("""
+, p AS (SELECT a.model AS model_a, b.model AS model_b, a.label, a.score AS sa, b.score AS sb
+        FROM scored a JOIN scored b ON a.encounter_id = b.encounter_id AND a.model < b.model),
+r AS (SELECT *, rank() OVER (PARTITION BY model_a, model_b ORDER BY sa) + (count(*) OVER (PARTITION BY model_a, model_b, sa) - 1) / 2.0
+        - rank() OVER (PARTITION BY model_a, model_b, label ORDER BY sa)
+        - (count(*) OVER (PARTITION BY model_a, model_b, label, sa) - 1) / 2.0 AS la,
+      rank() OVER (PARTITION BY model_a, model_b ORDER BY sb) + (count(*) OVER (PARTITION BY model_a, model_b, sb) - 1) / 2.0
+        - rank() OVER (PARTITION BY model_a, model_b, label ORDER BY sb)
+        - (count(*) OVER (PARTITION BY model_a, model_b, label, sb) - 1) / 2.0 AS lb,
+      count(*) OVER (PARTITION BY model_a, model_b) - count(*) OVER (PARTITION BY model_a, model_b, label) AS others FROM p),
+m AS (SELECT model_a, model_b, count_if(label = 1) AS n_pos, count_if(label = 0) AS n_neg,
+      avg(la / nullif(others, 0)) FILTER (WHERE label = 1) AS auc_a, avg(lb / nullif(others, 0)) FILTER (WHERE label = 1) AS auc_b,
+      sqrt(var_samp((la - lb) / nullif(others, 0)) FILTER (WHERE label = 1) / count_if(label = 1)
+           + var_samp((la - lb) / nullif(others, 0)) FILTER (WHERE label = 0) / count_if(label = 0)) AS se
+      FROM r GROUP BY model_a, model_b)
+SELECT *, CASE WHEN se >= 1e-12 THEN (auc_a - auc_b) / se END AS z FROM m""")
