@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.operators import features as feat
+from wardstat.operators.balance import synthetic_rows
 from wardstat.operators.sampling import stratified_folds as folds_of, stratified_split as split_of
 from wardstat.plans import sqltext
 from wardstat.plans.cohort import cohort
@@ -175,3 +176,19 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input: label, features, scaled features, split, fold and weight per cohort row."""
     return model_input(spark, data_dir)
+
+
+def balanced_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows without null features, and synthetic readmitted ones that balance them (stored as one table)."""
+    def build():
+        train = (model_input(spark, data_dir).where((F.col("split") == "train") & ~F.exists("features", F.isnull))
+                 .select("encounter_id", "label", "features_scaled"))
+        made = synthetic_rows(train, seed=SPEC.seed).withColumn("label", F.lit(1))
+        return train.withColumnRenamed("features_scaled", "features").unionByName(made, allowMissingColumns=True)
+    return materialize(spark, "balanced_training", _fingerprint(spark, data_dir, "balanced_training"), build)
+
+
+def smote_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The synthetic readmitted rows of the balanced training table, with the two patients each lies between."""
+    return (balanced_training(spark, data_dir).where("synthetic_id IS NOT NULL")
+            .select("synthetic_id", "base_id", "neighbour_id", "gap", "features"))
