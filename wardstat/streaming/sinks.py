@@ -4,7 +4,7 @@ The sink writes each micro-batch into its own ``batch_id=<n>`` folder with
 overwrite, so a batch replayed after a restart replaces its own earlier
 output instead of adding to it: with the query's checkpoint this makes the
 sink exactly-once.  :class:`UpsertLog` keeps rows keyed by columns; the
-newest batch's row wins.
+newest batch's row wins, or the one that a rule of its own picks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from wardstat.operators.cleaning import keep_best
 from wardstat.sources.store import _jvm_fs, path_exists, work_dir
 from wardstat.sources.tables import table_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None,
                  max_files_per_batch: int | None = None) -> DataFrame:
@@ -48,8 +51,17 @@ def stream_home(spark: SparkSession, job: str, sources) -> str:
 
 
 def run_available(query_writer, checkpoint: str) -> None:
-    """Process everything available now, in as many micro-batches as the source sets, then stop."""
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Process everything available now, in as many micro-batches as the source sets, then stop.
+
+    Keyed state is kept in RocksDB, on disk, so it may outgrow an executor's memory.
+    """
+    conf = SparkSession.active().conf
+    earlier = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, earlier)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -58,6 +70,11 @@ def run_available(query_writer, checkpoint: str) -> None:
 class UpsertLog:
     """A keyed table kept as one folder per micro-batch; the newest batch's row wins.
 
+    With ``pick``, a function that picks the rows to keep from any set of rows,
+    rows compete by their own values instead, and a stream needs no state to
+    feed the table.  Picking in parts and then among the picked must equal
+    picking at once.
+
     Every ``snapshot_every`` batches the current state is also written as a
     snapshot (``<path>_snapshots/upto=<batch>``); readers take the newest
     complete snapshot and only the batch folders after it, which partition
@@ -65,18 +82,20 @@ class UpsertLog:
     A replayed batch rewrites its own folder and snapshot.
     """
 
-    def __init__(self, path: str, keys, schema: StructType, snapshot_every: int = 50):
+    def __init__(self, path: str, keys, schema: StructType, snapshot_every: int = 50, pick=None):
         self.path = path
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.schema = schema
         self.snapshot_every = snapshot_every
+        self.pick = pick
 
     @property
     def _snapshots(self) -> str:
         return f"{self.path}_snapshots"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        rows = df.select(*self.schema.fieldNames())
+        (self.pick(rows) if self.pick else rows).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             state = self.read(df.sparkSession, upto=batch_id)
             state.write.mode("overwrite").parquet(f"{self._snapshots}/upto={batch_id}")
@@ -108,4 +127,6 @@ class UpsertLog:
             base = spark.read.schema(self.schema).parquet(f"{self._snapshots}/upto={snap}")
             log = log.where(F.col("batch_id") > snap).unionByName(
                 base.withColumn("batch_id", F.lit(snap).cast("long")))
+        if self.pick:
+            return self.pick(log.select(*self.schema.fieldNames()))
         return keep_best(log, self.keys, [F.col("batch_id")]).select(*self.schema.fieldNames())

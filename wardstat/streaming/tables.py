@@ -1,28 +1,34 @@
 """Incrementally maintained tables: latest encounter versions, first
 encounters per patient, and encounters joined with late-arriving outcomes.
 
-Each is a stateful streaming aggregation (the state store keeps one row per
-key, restored from the checkpoint after a restart) whose updated keys are
-upserted into an :class:`~wardstat.streaming.sinks.UpsertLog`.  The
-aggregations aggregate partially before the shuffle, so a key holding many
-rows (the placeholder patient) is reduced inside each task.
+Which row of a key to keep follows from the rows' own values, whatever order
+they arrive in.  So the streams hold no state: each micro-batch is reduced to
+its own best rows and appended to an
+:class:`~wardstat.streaming.sinks.UpsertLog`, which picks among batches when
+read.  Whole rows are never kept in a state store, and a key holding many rows
+(the placeholder patient) is reduced inside each task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from wardstat.operators.cleaning import first_per_patient, latest_version
+from wardstat.operators.cleaning import first_per_patient, keep_best, latest_version
 from wardstat.sources.tables import ENCOUNTERS, READMISSIONS, table_path
 from wardstat.streaming.sinks import UpsertLog, run_available, stream_home, stream_table
 
 
-def _upsert_stream(spark: SparkSession, stream: DataFrame, home: str, keys, schema: StructType) -> DataFrame:
-    sink = UpsertLog(f"{home}/table", keys, schema)
-    writer = stream.writeStream.outputMode("update").foreachBatch(sink.write_batch)
-    run_available(writer, f"{home}/checkpoint")
+def _latest_outcome(rows: DataFrame) -> DataFrame:
+    return keep_best(rows, "encounter_id", [F.col("recorded_at"), F.col("readmitted")])
+
+
+def _kept_current(spark: SparkSession, data_dir: str, feed: str, job: str, keys, pick, max_files_per_batch) -> DataFrame:
+    """The rows that ``pick`` keeps of a feed, after taking in all that has arrived since the last call."""
+    src = stream_table(spark, data_dir, feed, max_files_per_batch=max_files_per_batch)
+    home = stream_home(spark, job, [table_path(data_dir, feed)])
+    sink = UpsertLog(f"{home}/table", keys, src.schema, pick=pick)
+    run_available(src.writeStream.foreachBatch(sink.write_batch), f"{home}/checkpoint")
     return sink.read(spark)
 
 
@@ -32,41 +38,28 @@ def latest_encounter_version(spark: SparkSession, data_dir: str, max_files_per_b
     A row never replaces one with a later ``extracted_at``; exact copies
     change nothing; a restart resumes from the checkpoint.
     """
-    src = stream_table(spark, data_dir, ENCOUNTERS, max_files_per_batch=max_files_per_batch)
-    home = stream_home(spark, "latest_encounter_version", [table_path(data_dir, ENCOUNTERS)])
-    return _upsert_stream(spark, latest_version(src), home, "encounter_id", src.schema)
+    return _kept_current(spark, data_dir, ENCOUNTERS, "encounter_versions", "encounter_id", latest_version,
+                         max_files_per_batch)
 
 
 def stream_cohort_first_encounters(spark: SparkSession, data_dir: str,
                                    max_files_per_batch: int | None = None) -> DataFrame:
     """Each patient's first encounter (lowest id, latest version), kept current as rows arrive."""
-    src = stream_table(spark, data_dir, ENCOUNTERS, max_files_per_batch=max_files_per_batch)
-    home = stream_home(spark, "stream_cohort_first_encounters", [table_path(data_dir, ENCOUNTERS)])
-    return _upsert_stream(spark, first_per_patient(src), home, "patient_nbr", src.schema)
+    return _kept_current(spark, data_dir, ENCOUNTERS, "first_encounters", "patient_nbr", first_per_patient,
+                         max_files_per_batch)
 
 
 def stream_attach_outcomes(spark: SparkSession, data_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Each encounter's latest version with its latest outcome, whichever stream delivers first.
 
-    Both feeds are unioned into one keyed aggregation, so an outcome that
-    arrives before its encounter, or long after, still attaches; nothing is
-    dropped as late.  Outcomes whose encounter never arrives are not output.
+    Each feed has its own table, joined when read: an outcome that arrives
+    before its encounter, or long after, still attaches, and nothing is dropped
+    as late.  Outcomes whose encounter never arrives are not output.
     """
-    enc = stream_table(spark, data_dir, ENCOUNTERS, max_files_per_batch=max_files_per_batch)
-    out = stream_table(spark, data_dir, READMISSIONS, max_files_per_batch=max_files_per_batch)
-    e = F.struct(F.col("extracted_at").alias("_v"), F.struct(*enc.columns).alias("row"))
-    o = F.struct(F.col("recorded_at").alias("_v"), F.col("readmitted"), F.col("recorded_at"))
-    e_type, o_type = enc.select(e.alias("e")).schema[0].dataType, out.select(o.alias("o")).schema[0].dataType
-    both = (enc.select("encounter_id", e.alias("e"), F.lit(None).cast(o_type).alias("o"))
-            .unionByName(out.select("encounter_id", F.lit(None).cast(e_type).alias("e"), o.alias("o"))))
-    joined = both.groupBy("encounter_id").agg(F.max("e").alias("e"), F.max("o").alias("o"))
-    schema = StructType([StructField("encounter_id", enc.schema["encounter_id"].dataType),
-                         StructField("e", e_type), StructField("o", o_type)])
-    home = stream_home(spark, "stream_attach_outcomes",
-                       [table_path(data_dir, ENCOUNTERS), table_path(data_dir, READMISSIONS)])
-    table = _upsert_stream(spark, joined, home, "encounter_id", schema)
-    return (table.where(F.col("e").isNotNull())
-            .select("e.row.*", F.col("o.readmitted").alias("readmitted"), F.col("o.recorded_at").alias("recorded_at")))
+    outcomes = _kept_current(spark, data_dir, READMISSIONS, "latest_outcomes", "encounter_id", _latest_outcome,
+                             max_files_per_batch)
+    return latest_encounter_version(spark, data_dir, max_files_per_batch).join(
+        outcomes.select("encounter_id", "readmitted", "recorded_at"), "encounter_id", "left")
 
 
 # Final tables after all rows arrived, as reference SQL over the whole feeds.
