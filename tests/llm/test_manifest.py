@@ -49,6 +49,13 @@ def test_roots_and_proofs(spark, monkeypatch, rows):
     assert all(r["folded"] == root for r in got)
 
 
+@pytest.mark.parametrize("n", range(1, 34))
+def test_any_number_of_leaves(n):
+    leaves = [h(str(i)) for i in range(n)]
+    top, witness = m.append_all(leaves, (n - 1).bit_length())
+    assert (top, [[part[1:] for part in parts if part] for parts in witness]) == plain(leaves)
+
+
 def test_changed_leaf_misses_the_root(spark):
     df = spark.createDataFrame([("a", i) for i in range(9)], "lang string, id long").withColumn("leaf", m.row_digest(F.col("id")))
     found = m.manifest(df, "lang", "id").where("id = 4")
