@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardstat.operators.trees import Ensemble, fit_trees, tree_scores
+from wardstat.operators.models import mean_importances
+from wardstat.operators.trees import Ensemble, Tree, fit_trees, histograms, lighter, tree_scores, with_siblings
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +64,23 @@ def test_ensembles_learn_the_signal(spark, rows):
 
 def test_empty_training_set_gives_no_trees(spark, rows):
     assert fit_trees(rows.limit(0), {"a": BOOSTED}).count() == 0
+
+
+def test_sums_of_a_node_follow_from_its_sibling():
+    random = np.random.default_rng(3)
+    x, found = random.integers(0, 9, (200, 3)).astype(np.uint8), random.integers(0, 50, (3, 200)) / 8
+    at, chosen, nodes = random.choice([4, 5, 6, 7], 200, p=[0.1, 0.4, 0.3, 0.2]), np.array([[0, 2]] * 4), np.arange(4, 8)
+    whole = histograms(x, found, at, nodes, chosen)
+    tree = Tree(3)
+    tree.sums[:, nodes] = whole[:, :, 0].sum(axis=2)
+    summed, parents = lighter(tree, nodes), np.array([2, 3])
+    assert len(summed) == 2
+    above = parents, histograms(x, found, at // 2, parents, chosen[:2])
+    assert (with_siblings(histograms(x, found, at, summed, chosen[:2]), summed, nodes, above) == whole).all()
+
+
+def test_importances_do_not_depend_on_the_order_of_nodes(spark):
+    nodes = [(t, n, n % 3, 0.1 * (t + 1) / n) for t in range(40) for n in range(1, 16)]
+    schema, names = "tree int, node int, feature int, gain double", ["a", "b", "c"]
+    found = [mean_importances(spark.createDataFrame(rows, schema), names) for rows in (nodes, nodes[::-1])]
+    assert found[0] == found[1]
