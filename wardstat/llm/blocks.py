@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 512
 
 
-def paired_blocks(rows: DataFrame, group: str, member: str, size: int | None = None) -> DataFrame:
+def block_pairs(rows: DataFrame, group: str, member: str, size: int | None = None) -> DataFrame:
     """Deal each group out to pairs of blocks, so that any two members meet in one of them.
 
     Adds ``_pair`` (equal for rows that meet) and ``_side``: 0 and 1 for the
     two blocks of a pair, 0 for a block that meets itself.  A group of up to
-    ``size`` rows (by default 512) is one block.  Groups of one row are left out.  Rows come
-    sorted by ``_pair``.
+    ``size`` rows (by default 512) is one block.  Groups of one row are left out.
     """
     counts = (rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
               .select(group, F.ceil(F.col("_n") / (size or BLOCK_ROWS)).cast("int").alias("_blocks")))
@@ -27,8 +26,17 @@ def paired_blocks(rows: DataFrame, group: str, member: str, size: int | None = N
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("_pair", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
             .withColumn("_side", (F.col("_own") > F.col("_other")).cast("int"))
-            .drop("_own", "_other", "_blocks")
-            .repartition("_pair").sortWithinPartitions("_pair"))
+            .drop("_own", "_other", "_blocks"))
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Rows of :func:`block_pairs` with those that meet in one partition, sorted by ``_pair``."""
+    return rows.repartition("_pair").sortWithinPartitions("_pair")
+
+
+def paired_blocks(rows: DataFrame, group: str, member: str, size: int | None = None) -> DataFrame:
+    """The rows of :func:`block_pairs`, gathered."""
+    return gathered(block_pairs(rows, group, member, size))
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

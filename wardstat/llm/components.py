@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.joins import spread_join
+from wardstat.llm.joins import crowded_join
 from wardstat.llm.storage import saved
 
 
@@ -26,7 +26,7 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
         others = (edges.join(pointers, "node").where("to != up")
                   .select(F.col("to").alias("node"), F.col("up").alias("to"), F.lit(True).alias("moved")))
         above = pointers.select(F.col("node").alias("up"), F.col("up").alias("top"))
-        halved = (spread_join(pointers, above, "up", by="node", how="left")
+        halved = (crowded_join(pointers, above, "up", by="node", how="left")
                   .select("node", F.coalesce("top", "up").alias("to"), F.col("top").isNotNull().alias("moved")))
         step = saved(halved.unionByName(others).groupBy("node", "to").agg(F.max("moved").alias("moved")))
         edges = step.select("node", "to")

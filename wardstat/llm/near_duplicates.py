@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.blocks import paired_blocks, runs, smallest_linked
+from wardstat.llm.blocks import block_pairs, gathered, runs, smallest_linked
 from wardstat.llm.components import components
 from wardstat.llm.shingles import chunks, mix, word_shingles
 from wardstat.llm.storage import saved
@@ -117,12 +117,14 @@ def clusters(sketches: DataFrame, similarity: float) -> DataFrame:
     band = F.floor(place / BAND)
     bands = F.when(place % BAND == BAND - 1, F.array(band, band + 1)).otherwise(F.array(band))
     listed = sketches.select("rep", F.explode(F.flatten(F.transform(
-        "lists", lambda x: F.transform(bands, lambda b: F.xxhash64(x, b))))).alias("list"))
+        "lists", lambda x: F.transform(bands, lambda b: F.xxhash64(x, b))))).alias("list")).repartition("list")
     pick = F.xxhash64("list", "rep")
     leaders = (listed.groupBy("list").agg(F.min_by("rep", pick).alias("one"), F.max_by("rep", pick).alias("two"),
                                           F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("rep")).alias("members"))
                .where("one != two"))
-    met = (listed.join(leaders, "list").withColumn("leader", F.explode(F.array("one", "two"))).where("rep != leader")
+    # Most lists have one member.  The others are found in one pass and written, as they are read several times.
+    listed = saved(listed.join(leaders, "list"))
+    met = (listed.withColumn("leader", F.explode(F.array("one", "two"))).where("rep != leader")
            .withColumns({"a": F.least("rep", "leader"), "b": F.greatest("rep", "leader")}))
     of = sketches.select("rep", "sketch")
     both = (met.select("a", "b").distinct().join(of.toDF("a", "sketch_a"), "a").join(of.toDF("b", "sketch_b"), "b")
@@ -157,8 +159,8 @@ def clusters(sketches: DataFrame, similarity: float) -> DataFrame:
     # Lists with the same members need one comparison.
     mixed = (met.where("n > 2 AND leader = one").join(pairs.where("NOT near"), ["a", "b"], "left_semi")
              .groupBy("n", "members").agg(F.min("list").alias("list")).select("list"))
-    members = listed.join(mixed, "list", "left_semi").join(of, "rep")
-    links = (paired_blocks(members, "list", "rep").select("_pair", "rep", "sketch")
+    members = block_pairs(listed.join(mixed, "list", "left_semi").select("list", "rep"), "list", "rep")
+    links = (gathered(members.select("_pair", "rep").join(of, "rep")).select("_pair", "rep", "sketch")
              .mapInArrow(linked_in_block, "a long, b long"))
     return components(pairs.where("near").select("a", "b").union(links), "a", "b")
 
@@ -179,10 +181,10 @@ def common_counts(of: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
     return common
 
 
-def verified_links(members: DataFrame, words: int, similarity: float) -> DataFrame:
+def verified_links(members: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that connect the documents of each cluster as all their true links would.
 
-    ``members`` has ``rep``, ``component`` and ``text``.
+    ``members`` has ``rep`` and ``component``, ``texts`` has ``rep`` and ``text``.
     """
     percent = round(similarity * 100)
 
@@ -203,8 +205,9 @@ def verified_links(members: DataFrame, words: int, similarity: float) -> DataFra
             far = least != ids
             yield pa.RecordBatch.from_arrays([pa.array(ids[far]), pa.array(least[far])], ["a", "b"])
 
-    blocks = paired_blocks(members, "component", "rep").select("_pair", "rep", "text")
-    return blocks.mapInArrow(work, "a long, b long")
+    # Blocks are dealt out by id alone, so that texts move only once more.
+    placed = block_pairs(members, "component", "rep").select("_pair", "rep")
+    return gathered(placed.join(texts, "rep")).select("_pair", "rep", "text").mapInArrow(work, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -225,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                      .dropDuplicates([key]).select(F.col(key).alias("rep"), "n_shingles", "lists", "sketch"))
     found = clusters(sketches, similarity).withColumnRenamed("node", "rep")
     texts = docs.select(F.col(key).cast("long").alias("rep"), F.col(text).alias("text"))
-    links = verified_links(texts.join(found, "rep"), words, similarity)
+    links = verified_links(found, texts, words, similarity)
     groups = components(links, "a", "b").withColumnRenamed("node", "rep")
     of_class = classes.join(groups, "rep", "left").select(*digest, F.coalesce("component", "rep").alias("_group"))
     return (read.select(key, *digest).join(of_class, digest, "left")
