@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wardstat.operators import trees
 from wardstat.operators.models import mean_importances
 from wardstat.operators.trees import Ensemble, Tree, fit_trees, histograms, lighter, tree_scores, with_siblings
 
@@ -62,6 +63,19 @@ def test_ensembles_learn_the_signal(spark, rows):
         assert np.mean([a > b for a in ones for b in zeros]) > 0.7
 
 
+def test_scoring_leaves_trees_with_the_tasks(spark, rows, monkeypatch):
+    fitted = fit_trees(rows, {"a": BOOSTED, "c": FOREST})
+    held = rows.withColumn("model", F.when(F.col("source") == "one", "a").otherwise("c")).where("model = 'c'")
+    whole = sorted(tree_scores(held, fitted, False, ["key"]).collect())
+    assert len(whole) == held.count()
+    monkeypatch.setattr(trees, "SCORED_ROWS", 50)
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(rows), name, None)
+    parts = tree_scores(held, fitted, False, ["key"])
+    monkeypatch.undo()
+    assert sorted(parts.collect()) == whole
+
+
 def test_empty_training_set_gives_no_trees(spark, rows):
     assert fit_trees(rows.limit(0), {"a": BOOSTED}).count() == 0
 
