@@ -1,5 +1,7 @@
 """Model jobs: optimality of the logistic fit, held-out AUC, importances and reuse."""
 
+from uuid import uuid4
+
 from pyspark.sql import functions as F
 
 from sqlcheck import data_dir
@@ -67,3 +69,11 @@ def test_tune_threshold_marks_one_best(spark):
     assert len(rows) == 14 and sum(r["best"] for r in rows) == 1
     best = [r for r in rows if r["best"]][0]
     assert best["f1"] == max(r["f1"] for r in rows)
+
+
+def test_a_job_fits_only_the_models_that_it_needs(spark, monkeypatch):
+    folder, fitted, fit = data_dir("sf0.01"), [], models.fit
+    monkeypatch.setattr(study, "input_key", lambda *a: uuid4().hex)  # nothing stored
+    monkeypatch.setattr(models, "fit", lambda rows, candidates, *a: fitted.extend(candidates) or fit(rows, candidates, *a))
+    assert study.fit_logistic(spark, folder).count() == 17
+    assert [one.model for one in fitted] == ["logistic"]

@@ -74,6 +74,8 @@ def fit_linear(rows: DataFrame, plan: dict[str, Linear], c: float = 1.0) -> Data
     at = {name: np.zeros(n + 1) for name, n in width.items()}
     rows = rows.select("source", "label", "features").persist()
     for _ in range(MAX_STEPS):
+        if not at:
+            break
         for name, sums in sums_at(rows, plan, at).items():
             b, n = at.pop(name), width[name] + 1
             loss = c * sums[0] + 0.5 * (penalised[name] * b * b).sum()
@@ -87,8 +89,6 @@ def fit_linear(rows: DataFrame, plan: dict[str, Linear], c: float = 1.0) -> Data
                     continue
             if np.abs(step[name]).max() > 1e-13:
                 at[name] = best[name][1] + step[name]
-        if not at:
-            break
     rows.unpersist()
     table = [(name, place, *([how.means[place], how.deviations[place]] if place < width[name] else [0.0, 1.0]), float(value))
              for name, how in plan.items() if name in best for place, value in enumerate(best[name][1])]

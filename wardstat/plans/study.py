@@ -2,21 +2,25 @@
 
 The three models (class-weighted logistic regression on scaled features, a
 class-weighted random forest and positive-weighted boosted trees) are fitted
-together on the training split of the model input.  Fitted models are tables,
-stored under a fingerprint of their inputs and settings and reused by every
-later job over the same inputs, so scoring, importances and evaluation never
-refit.  Folds and candidates are training sets of one more such fit.
+on the training split of the model input, those that a job needs together.
+Fitted models are tables, stored under a fingerprint of their inputs and
+settings and reused by every later job over the same inputs, so scoring,
+importances and evaluation never refit.  Folds and candidates are training
+sets of one more such fit.
 """
 
 from __future__ import annotations
 
 import dataclasses
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstat.operators import metrics, models, shapley
+from wardstat.operators.logistic import LINEAR_SCHEMA
 from wardstat.operators.models import MODEL_NAMES, Candidate, Fitted
+from wardstat.operators.trees import TREES_SCHEMA
 from wardstat.plans.model_input import model_input
 from wardstat.plans.profile import profile_cohort
 from wardstat.sources import store
@@ -40,25 +44,26 @@ def split_rows(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return model_input(spark, data_dir).where(F.col("split") == split).withColumn("source", F.lit(ALL_TRAIN))
 
 
-def stored_fit(spark: SparkSession, name: str, key: str, fit) -> Fitted:
-    """The tables of the models that ``fit`` returns, written once under ``key``."""
-    parts = {part: store.stored_path(spark, "tables", f"{name}_{part}", key) for part in ("trees", "linear")}
-    if not all(store.path_exists(spark, f"{path}/_SUCCESS") for path in parts.values()):
-        found = fit()
-        for part in parts:
-            store.materialize(spark, f"{name}_{part}", key, lambda: getattr(found, part))
-    return Fitted(*[spark.read.parquet(parts[part]) for part in ("trees", "linear")])
+def fitted_models(spark: SparkSession, data_dir: str, names=MODEL_NAMES, spec: StudySpec = SPEC) -> Fitted:
+    """The models ``names`` fitted on the training split: read if stored, the others fitted together and stored."""
+    key = input_key(spark, data_dir, "models", spec)
+    paths = {name: store.stored_path(spark, "tables", f"model_{name}", key) for name in names}
+    missing = [name for name in names if not store.path_exists(spark, f"{paths[name]}/_SUCCESS")]
+    if missing:
+        found = models.fit(split_rows(spark, data_dir, "train"), [Candidate(name) for name in missing], spec)
+        for name in missing:
+            table = found.linear if name == "logistic" else found.trees
+            store.materialize(spark, f"model_{name}", key, lambda: table.where(F.col("model") == Candidate(name).on(ALL_TRAIN)))
 
-
-def fitted_models(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC) -> Fitted:
-    """The three models fitted on the training split: read if stored, else fitted and stored."""
-    return stored_fit(spark, "model", input_key(spark, data_dir, "models", spec), lambda: models.fit(
-        split_rows(spark, data_dir, "train"), [Candidate(name) for name in MODEL_NAMES], spec))
+    def stored(schema, *kinds):
+        mine = [paths[name] for name in names if name in kinds]
+        return spark.read.schema(schema).parquet(*mine) if mine else spark.createDataFrame([], schema)
+    return Fitted(stored(TREES_SCHEMA, "forest", "boosted"), stored(LINEAR_SCHEMA, "logistic"))
 
 
 def fitted_trees(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The trees of the forest or of the boosted model."""
-    return fitted_models(spark, data_dir).trees.where(F.col("model") == Candidate(name).on(ALL_TRAIN))
+    return fitted_models(spark, data_dir, [name]).trees
 
 
 def scored_by(fitted: Fitted, rows: DataFrame, candidates, keep) -> DataFrame:
@@ -71,12 +76,14 @@ def scored_by(fitted: Fitted, rows: DataFrame, candidates, keep) -> DataFrame:
     return out
 
 
-def scored_test(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC) -> DataFrame:
-    """Held-out scores of all three models, written once per input version."""
-    def build():
-        return scored_by(fitted_models(spark, data_dir, spec), split_rows(spark, data_dir, "test"),
-                         [Candidate(name) for name in MODEL_NAMES], ["encounter_id", "label"]).drop("max_depth")
-    return store.materialize(spark, "scored_test", input_key(spark, data_dir, "scored_test", spec), build)
+def scored_test(spark: SparkSession, data_dir: str, names=MODEL_NAMES, spec: StudySpec = SPEC) -> DataFrame:
+    """Held-out scores of the models ``names``, written once per model and input version."""
+    def build(name):
+        return scored_by(fitted_models(spark, data_dir, names, spec), split_rows(spark, data_dir, "test"),
+                         [Candidate(name)], ["encounter_id", "label"]).drop("max_depth")
+    key = input_key(spark, data_dir, "scored_test", spec)
+    return reduce(DataFrame.unionByName, [
+        store.materialize(spark, f"scored_{name}", key, lambda: build(name)) for name in names])
 
 
 # ---------------------------------------------------------------- jobs
@@ -84,11 +91,11 @@ def scored_test(spark: SparkSession, data_dir: str, spec: StudySpec = SPEC) -> D
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and intercept of the weighted L2 logistic regression (C = 1)."""
     names = F.array(*[F.lit(name) for name in (*FEATURE_COLUMNS, "intercept")])
-    return fitted_models(spark, data_dir).linear.orderBy("place").select(names[F.col("place")].alias("term"), "coefficient")
+    return fitted_models(spark, data_dir, ["logistic"]).linear.orderBy("place").select(names[F.col("place")].alias("term"), "coefficient")
 
 
 def _model_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return scored_test(spark, data_dir).where(F.col("model") == name).select("encounter_id", "label", "score")
+    return scored_test(spark, data_dir, [name]).select("encounter_id", "label", "score")
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +210,7 @@ def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     The sweep runs on the held-out test scores; with a separate validation
     split the chosen threshold's scores on the test split would be unbiased.
     """
-    boosted = scored_test(spark, data_dir).where(F.col("model") == "boosted")
-    sweep = metrics.threshold_sweep(boosted).cache()
+    sweep = metrics.threshold_sweep(scored_test(spark, data_dir, ["boosted"])).cache()
     best = metrics.best_threshold(sweep).select("model", F.col("threshold").alias("_best"))
     return (sweep.join(best, "model")
             .select("threshold", "precision", "recall", "f1", (F.col("threshold") == F.col("_best")).alias("best")))
