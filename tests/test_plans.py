@@ -52,3 +52,16 @@ def test_scan_reads_only_needed_columns(spark):
     text = plan(cohort.age_midpoint(spark, data_dir("sf0.01")))
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     assert read == "ReadSchema: struct<encounter_id:bigint,age:string,extracted_at:timestamp_ntz>"
+
+
+def test_models_and_profiles_leave_unread_columns_out_of_the_shuffle(spark):
+    folder = data_dir("sf0.01")
+    text = plan(cohort.study_rows(cohort.encounters(spark, folder), cohort.outcomes(spark, folder)))
+    assert "insulin" in text and "diag_1" not in text and "medical_specialty" not in text
+
+
+def test_study_columns_are_those_of_the_cohort(spark):
+    folder = data_dir("odd")
+    narrow = cohort.study_rows(cohort.encounters(spark, folder), cohort.outcomes(spark, folder))
+    whole = cleaning.cohort_from_feeds(cohort.encounters(spark, folder), cohort.outcomes(spark, folder))
+    assert sorted(map(repr, narrow.collect())) == sorted(map(repr, whole.select(*cohort.STUDY_COLUMNS).collect()))

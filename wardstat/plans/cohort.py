@@ -12,17 +12,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.functions.text import bin_midpoint, binary_label, null_sentinels as null_text
+from wardstat.functions.text import bin_midpoint, binary_label, normalize_name, null_sentinels as null_text
 from wardstat.operators import cleaning
 from wardstat.plans import sqltext
-from wardstat.spec import ENCOUNTER_COLUMNS
-from wardstat.sources.store import input_fingerprint, materialize
+from wardstat.spec import ENCOUNTER_COLUMNS, FEATURE_COLUMNS
+from wardstat.sources.store import input_fingerprint, materialize, path_exists, stored_path
 from wardstat.sources.tables import (
     ENCOUNTERS, READMISSIONS, read_first_available, read_table, table_path,
 )
 
 log = logging.getLogger(__name__)
 
+#: The cohort's columns that models and profiles use.
+STUDY_COLUMNS = ("encounter_id", "readmitted", *FEATURE_COLUMNS)
+
 
 def encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ENCOUNTERS)
@@ -37,14 +40,37 @@ def loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.load_encounters(encounters(spark, data_dir), outcomes(spark, data_dir))
 
 
+def _cohort_version(spark: SparkSession, data_dir: str) -> str:
+    paths = [table_path(data_dir, ENCOUNTERS), table_path(data_dir, READMISSIONS)]
+    return input_fingerprint(spark, paths, {"step": "cohort", "version": 2})
+
+
 def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study cohort, written once per input version and read back."""
-    paths = [table_path(data_dir, ENCOUNTERS), table_path(data_dir, READMISSIONS)]
-    fp = input_fingerprint(spark, paths, {"step": "cohort", "version": 2})
-    return materialize(spark, "cohort", fp,
+    return materialize(spark, "cohort", _cohort_version(spark, data_dir),
                        lambda: cleaning.cohort_from_feeds(encounters(spark, data_dir), outcomes(spark, data_dir)))
 
 
+def study_rows(encounters: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``STUDY_COLUMNS`` of the cohort, made from only those columns of the feeds that they need.
+
+    Whole rows travel when each patient's first one is found, so columns that
+    nobody reads are left out before, not after.
+    """
+    needed = {"patient_nbr", "extracted_at", "age", *STUDY_COLUMNS}
+    narrow = encounters.select(*[F.col(f"`{c}`") for c in encounters.columns if normalize_name(c) in needed])
+    return cleaning.cohort_from_feeds(narrow, outcomes).select(*STUDY_COLUMNS)
+
+
+def study_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``STUDY_COLUMNS`` of the cohort: from the stored cohort if there is one, else written once as a table of their own."""
+    version = _cohort_version(spark, data_dir)
+    if path_exists(spark, f"{stored_path(spark, 'tables', 'cohort', version)}/_SUCCESS"):
+        return cohort(spark, data_dir).select(*STUDY_COLUMNS)
+    return materialize(spark, "study_cohort", version,
+                       lambda: study_rows(encounters(spark, data_dir), outcomes(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- jobs
 
 def binarize_readmitted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from wardstat.operators import profiling
 from wardstat.plans import sqltext
-from wardstat.plans.cohort import cohort, encounters, loaded, outcomes
+from wardstat.plans.cohort import cohort, encounters, loaded, outcomes, study_cohort
 from wardstat.spec import CATEGORICAL_FEATURES, CORRELATION_COLUMNS
 
 COHORT_COLUMNS = sqltext.LOADED_COLUMNS + ["age_numeric"]
@@ -146,7 +146,7 @@ INPATIENT_BOX_STATS_SQL = sqltext.with_cohort(
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based quartiles of prior inpatient visits per class, for very large cohorts."""
-    return profiling.approx_box_stats(cohort(spark, data_dir), "number_inpatient", "readmitted")
+    return profiling.approx_box_stats(study_cohort(spark, data_dir), "number_inpatient", "readmitted")
 
 
 def insulin_by_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
