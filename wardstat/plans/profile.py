@@ -151,7 +151,7 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insulin_by_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmitted and not readmitted first encounters per insulin status."""
-    return profiling.crosstab(cohort(spark, data_dir), "insulin", "readmitted")
+    return profiling.crosstab(study_cohort(spark, data_dir), "insulin", "readmitted")
 
 
 INSULIN_BY_READMISSION_SQL = sqltext.with_cohort(
