@@ -16,7 +16,7 @@ from wardstat.operators import features as feat
 from wardstat.operators.balance import synthetic_rows
 from wardstat.operators.sampling import stratified_folds as folds_of, stratified_split as split_of
 from wardstat.plans import sqltext
-from wardstat.plans.cohort import cohort
+from wardstat.plans.cohort import study_cohort
 from wardstat.plans.profile import POSITIVE_RATE_SQL, modes_sql
 from wardstat.sources.store import input_fingerprint, materialize
 from wardstat.sources.tables import ENCOUNTERS, READMISSIONS, table_path
@@ -33,11 +33,11 @@ def _fingerprint(spark: SparkSession, data_dir: str, step: str) -> str:
 def modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted modes of the categorical features over the cohort (stored)."""
     return materialize(spark, "modes", _fingerprint(spark, data_dir, "modes"),
-                       lambda: feat.fit_modes(cohort(spark, data_dir), CATEGORICAL_FEATURES))
+                       lambda: feat.fit_modes(study_cohort(spark, data_dir), CATEGORICAL_FEATURES))
 
 
 def imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.impute_modes(cohort(spark, data_dir), modes(spark, data_dir))
+    return feat.impute_modes(study_cohort(spark, data_dir), modes(spark, data_dir))
 
 
 def codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ MISSING_VALUE_PROFILE_SQL = sqltext.with_cohort(" UNION ALL ".join(
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort rows per outcome class and each class's share."""
-    return profiling.class_distribution(cohort(spark, data_dir), "readmitted")
+    return profiling.class_distribution(study_cohort(spark, data_dir), "readmitted")
 
 
 CLASS_DISTRIBUTION_SQL = sqltext.with_cohort(
@@ -63,7 +63,7 @@ def positive_rate(spark: SparkSession, data_dir: str, test_fraction: float = 0.2
     needs one aggregate of the cohort.
     """
     counts = {r["readmitted"]: r["n"] for r in
-              cohort(spark, data_dir).groupBy("readmitted").agg(F.count(F.lit(1)).alias("n")).collect()}
+              study_cohort(spark, data_dir).groupBy("readmitted").agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = profiling.split_quotas(counts, test_fraction)
     rows = []
     for split, size in (("all", lambda c: counts[c]), ("train", lambda c: counts[c] - quotas[c]),
@@ -113,7 +113,7 @@ def _histogram_sql(col: str, bins: int) -> str:
 
 def age_histogram_by_class(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Ten-bin histogram of numeric age per class, each class over its own range."""
-    return profiling.histogram_by_class(cohort(spark, data_dir), "age_numeric", "readmitted", bins)
+    return profiling.histogram_by_class(study_cohort(spark, data_dir), "age_numeric", "readmitted", bins)
 
 
 AGE_HISTOGRAM_BY_CLASS_SQL = _histogram_sql("age_numeric", 10)
@@ -121,7 +121,7 @@ AGE_HISTOGRAM_BY_CLASS_SQL = _histogram_sql("age_numeric", 10)
 
 def stay_histogram_by_class(spark: SparkSession, data_dir: str, bins: int = 14) -> DataFrame:
     """Fourteen-bin histogram of length of stay per class."""
-    return profiling.histogram_by_class(cohort(spark, data_dir), "time_in_hospital", "readmitted", bins)
+    return profiling.histogram_by_class(study_cohort(spark, data_dir), "time_in_hospital", "readmitted", bins)
 
 
 STAY_HISTOGRAM_BY_CLASS_SQL = _histogram_sql("time_in_hospital", 14)
@@ -129,7 +129,7 @@ STAY_HISTOGRAM_BY_CLASS_SQL = _histogram_sql("time_in_hospital", 14)
 
 def inpatient_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of prior inpatient visits per class."""
-    return profiling.box_stats(cohort(spark, data_dir), "number_inpatient", "readmitted")
+    return profiling.box_stats(study_cohort(spark, data_dir), "number_inpatient", "readmitted")
 
 
 INPATIENT_BOX_STATS_SQL = sqltext.with_cohort(
@@ -161,7 +161,7 @@ INSULIN_BY_READMISSION_SQL = sqltext.with_cohort(
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among seven numeric features and the label, long form."""
-    return profiling.correlation_long(cohort(spark, data_dir), CORRELATION_COLUMNS)
+    return profiling.correlation_long(study_cohort(spark, data_dir), CORRELATION_COLUMNS)
 
 
 def _correlation_sql() -> str:
@@ -188,7 +188,7 @@ CORRELATION_MATRIX_SQL = _correlation_sql()
 
 def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent value of each categorical feature (ties to the smallest)."""
-    return profiling.column_modes(cohort(spark, data_dir), CATEGORICAL_FEATURES)
+    return profiling.column_modes(study_cohort(spark, data_dir), CATEGORICAL_FEATURES)
 
 
 def modes_sql(source: str = "cohort") -> str:
