@@ -10,7 +10,7 @@ from wardstat.functions.text import strip_space
 from wardstat.operators import followup
 from wardstat.operators.cleaning import keep_best, latest_version
 from wardstat.plans import sqltext
-from wardstat.plans.cohort import cohort
+from wardstat.plans.cohort import study_cohort
 from wardstat.plans.scores import SCORED_SQL, latest_scores, scored
 from wardstat.sources.tables import ENCOUNTERS, READMISSIONS, RISK_SCORES, read_table
 
@@ -143,7 +143,7 @@ def readmission_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
         "encounter_id", "discharged_at", F.col("next_admitted_at").isNotNull().alias("event"),
         F.coalesce("next_admitted_at", F.lit(end).cast("timestamp_ntz")).alias("_until"))
     hours = F.timestamp_diff("HOUR", F.col("discharged_at"), F.col("_until"))
-    followed = (cohort(spark, data_dir).select("encounter_id", "insulin").join(stays, "encounter_id")
+    followed = (study_cohort(spark, data_dir).select("encounter_id", "insulin").join(stays, "encounter_id")
                 .where("_until >= discharged_at").withColumn("day", F.floor(hours / 24).cast("int")))
     return followup.event_free_survival(followed, "insulin")
 
