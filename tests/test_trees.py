@@ -93,6 +93,19 @@ def test_sums_of_a_node_follow_from_its_sibling():
     assert (with_siblings(histograms(x, found, at, summed, chosen[:2]), summed, nodes, above) == whole).all()
 
 
+def test_statistics_are_made_only_for_rows_that_are_summed(monkeypatch):
+    random = np.random.default_rng(4)
+    x, key, label, margin = random.integers(0, 9, (300, 4)).astype(np.uint8), np.arange(300), random.integers(0, 2, 300), np.zeros(300)
+    tree, made, statistics = Tree(3), [], trees.statistics
+    tree.feature[1], tree.cut[1], tree.height = 2, 5, 1
+    monkeypatch.setattr(trees, "statistics", lambda how, number, key, *rest: made.append(len(key)) or statistics(how, number, key, *rest))
+    sums = trees.sums_over(BOOSTED, 0, tree, np.array([3]), key, label, x, margin)
+    assert made == [(x[:, 2] > 5).sum()]
+    taken, found = statistics(BOOSTED, 0, key, label, margin)
+    at = 2 + (x[taken, 2] > 5)
+    assert (sums == histograms(x[taken], found, at, np.array([3]), trees.candidates(BOOSTED, 0, np.array([3]), 4))).all()
+
+
 def test_importances_do_not_depend_on_the_order_of_nodes(spark):
     nodes = [(t, n, n % 3, 0.1 * (t + 1) / n) for t in range(40) for n in range(1, 16)]
     schema, names = "tree int, node int, feature int, gain double", ["a", "b", "c"]
