@@ -19,6 +19,20 @@ def test_cross_validation_laws(spark):
         assert mean >= 0.60, (model, mean)
 
 
+def test_fold_scores_are_made_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("forest", fold, i % 2, float(i % 2 if fold else -i)) for fold in (0, 1) for i in range(10)],
+                                 "model string, fold int, label int, score double")
+    found = study.grouped_auc(rows.mapInArrow(counted, rows.schema), "fold").collect()
+    assert sorted(map(tuple, found)) == [("forest", 0, 0.4), ("forest", 1, 1.0)] and seen.value == 20
+
+
 def test_tuning_chooses_on_folds_and_tests_the_best(spark):
     folder = data_dir("sf0.01")
     rows = study.tune_models(spark, folder).collect()
